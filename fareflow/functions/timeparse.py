@@ -19,19 +19,15 @@ def parse_wall_clock(text: Column) -> Column:
     """Parse trip time text to timestamp_ntz, keeping the written wall-clock time.
 
     The text is trimmed of Unicode white space. It parses when it matches
-    ``WALL_CLOCK_PATTERN`` and names a real date and time (no February 30, no hour
-    24, no second 60); the zone designator is accepted but never applied. Anything
-    else gives null. The canonical ``YYYY-MM-DD HH:MM:SS[.f]`` text is built with
-    a regex rewrite and converted with ``try_cast``, which validates the calendar
-    and never throws under ANSI mode.
+    ``WALL_CLOCK_PATTERN`` and names a real date and time; the zone designator
+    is accepted but never applied. Anything else gives null. The canonical
+    ``YYYY-MM-DD HH:MM:SS[.f]`` text is built with one regex rewrite and
+    converted with ``try_cast``, which rejects impossible dates and times
+    (February 30, hour 24, second 60) with null instead of failing under ANSI
+    mode. Year 0000 is not a calendar year here (years run from 0001), so
+    every parsed value is representable by common date-time libraries.
     """
     t = trim_unicode(text)
     canonical = F.regexp_replace(t, WALL_CLOCK_PATTERN, "$1-$2-$3 $4:$5:$6$7")
-    hour = F.regexp_extract(t, WALL_CLOCK_PATTERN, 4)
-    minute = F.regexp_extract(t, WALL_CLOCK_PATTERN, 5)
-    second = F.regexp_extract(t, WALL_CLOCK_PATTERN, 6)
-    in_range = (hour < F.lit("24")) & (minute < F.lit("60")) & (second < F.lit("60"))
-    return F.when(
-        t.rlike(WALL_CLOCK_PATTERN) & in_range,
-        canonical.try_cast("timestamp_ntz"),
-    )
+    ok = t.rlike(WALL_CLOCK_PATTERN) & ~t.startswith("0000")
+    return F.when(ok, canonical.try_cast("timestamp_ntz"))

@@ -1,7 +1,7 @@
 -- Cleaned trips with the pickup text trimmed of Unicode white space and parsed strictly.
 SELECT *,
   CASE WHEN regexp_matches(t, '^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?( UTC|Z|\+00:00)?$')
-        AND substr(t, 12, 2) < '24' AND substr(t, 15, 2) < '60' AND substr(t, 18, 2) < '60'
+        AND substr(t, 1, 4) <> '0000' AND substr(t, 12, 2) < '24' AND substr(t, 15, 2) < '60' AND substr(t, 18, 2) < '60'
        THEN try_cast(regexp_replace(t, '^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?( UTC|Z|\+00:00)?$', '\1-\2-\3 \4:\5:\6\7') AS TIMESTAMP)
   END AS ts
 FROM (
