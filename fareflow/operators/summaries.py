@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -285,54 +287,73 @@ def fare_vs_distance_sample(
 # ---------------------------------------------------------------- correlation
 
 
-def _pearson(a: str, b: str) -> Column:
-    """Pairwise-complete Pearson r; null (not an error) for a constant column."""
-    x, y = F.col(a).cast("double"), F.col(b).cast("double")
-    return F.try_divide(
-        F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    )
+def _co_moment_partials(k: int, shift):
+    """mapInPandas function: pairwise-complete co-moments of one Arrow batch.
 
+    For shifted values x (NaN where missing) and presence mask m it emits,
+    as (matrix, index, value) rows, N = m'm, S = x0'm, Q = (x0^2)'m and
+    P = x0'x0, where x0 is x with missing values set to 0; so every entry
+    only sums rows where both columns of the pair are present.
+    """
 
-def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair of ``columns`` in one aggregation pass.
+    def fn(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf.to_numpy(dtype=float) - shift
+            m = (~np.isnan(x)).astype(float)
+            x0 = np.where(m > 0, x, 0.0)
+            mats = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)
+            for which, mat in enumerate(mats):
+                yield pd.DataFrame(
+                    {"mat": which, "idx": np.arange(k * k), "v": mat.reshape(-1)}
+                )
+
+    return fn
 
-    Only the upper triangle is aggregated (k(k+1)/2 co-moments); the result
-    is mirrored. r is computed over rows where both values are present and is
-    null when either column is constant there or fewer than two rows remain;
-    the diagonal is exactly 1 unless null.
+
+def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson r for every ordered pair of ``columns``, pairwise complete.
+
+    Two passes: one picks a present value of each column as its shift, the
+    other sums co-moments of the shifted values per Arrow batch with NumPy
+    (k x k matrices, whatever the row count) and adds them up. Shifting by a
+    value of the column keeps the variance sums accurate for columns whose
+    spread is small next to their level, and makes a constant column exactly
+    constant, so its r is null rather than rounding noise. r is null when
+    fewer than two rows remain; the diagonal is exactly 1 unless null.
     """
     cols = list(columns)
     spark = df.sparkSession
+    schema = "col_a string, col_b string, r double"
     if not cols:
-        return spark.createDataFrame([], "col_a string, col_b string, r double")
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            r = _pearson(a, b)
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            aggs.append(r.alias(f"r_{i}_{j}"))
-    row = df.agg(*aggs)
-    pairs = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            lo, hi = min(i, j), max(i, j)
-            pairs.append(
-                F.struct(
-                    F.lit(i).alias("ia"),
-                    F.lit(j).alias("ib"),
-                    F.lit(cols[i]).alias("col_a"),
-                    F.lit(cols[j]).alias("col_b"),
-                    F.col(f"r_{lo}_{hi}").alias("r"),
-                )
-            )
-    return (
-        row.select(F.explode(F.array(*pairs)).alias("p"))
-        .select("p.*")
-        .orderBy("ia", "ib")
-        .select("col_a", "col_b", F.col("r").cast("double").alias("r"))
+        return spark.createDataFrame([], schema)
+    k = len(cols)
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    first = values.agg(*[F.first(f"c{i}", ignorenulls=True).alias(f"c{i}") for i in range(k)]).first()
+    shift = np.array([float(first[f"c{i}"]) if first[f"c{i}"] is not None else 0.0 for i in range(k)])
+    sums = (
+        values.mapInPandas(_co_moment_partials(k, shift), "mat int, idx long, v double")
+        .groupBy("mat", "idx")
+        .agg(F.sum("v").alias("v"))
+        .collect()
     )
+    mats = np.zeros((4, k * k))
+    for r in sums:
+        mats[r["mat"], r["idx"]] = r["v"]
+    n, sx, qx, p = (mats[i].reshape(k, k) for i in range(4))
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            nij = n[i, j]
+            sxx = nij * qx[i, j] - sx[i, j] ** 2
+            syy = nij * qx[j, i] - sx[j, i] ** 2
+            sxy = nij * p[i, j] - sx[i, j] * sx[j, i]
+            r = None
+            if nij >= 2 and sxx > 0 and syy > 0:
+                r = 1.0 if i == j else float(sxy / np.sqrt(sxx * syy))
+            rows.append((cols[i], cols[j], r))
+    return spark.createDataFrame(rows, schema)
 
 
 def correlation_matrix(trips: DataFrame, exclude: Sequence[str] = ("trip_id",)) -> DataFrame:
