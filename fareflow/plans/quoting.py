@@ -53,11 +53,17 @@ STATUSES = (
 
 
 def latest_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id: the one with the latest ``requested_at`` (ties: any)."""
+    """One row per request id: the one with the latest ``requested_at``.
+
+    Rows tied on the time are ordered by their values (a null ranks below any
+    value), so the choice is deterministic. A hash aggregate with map-side
+    partial merging, never a sort of whole id groups.
+    """
     cols = [c for c in REQUEST_COLUMNS]
+    order = F.struct("requested_at", *[c for c in cols if c not in ("id", "requested_at")])
     return (
         requests.groupBy("id")
-        .agg(F.max_by(F.struct(*cols), F.col("requested_at")).alias("r"))
+        .agg(F.max_by(F.struct(*cols), order).alias("r"))
         .select("r.*")
     )
 
