@@ -6,13 +6,14 @@ codegen and never call back into Python.
 
 from fareflow.functions.geo import bearing_deg, haversine_km
 from fareflow.functions.hashing import hash_fraction_below, md5_unit_bucket
-from fareflow.functions.numbers import null_if_nan, round_half_even_exact
+from fareflow.functions.numbers import format_fixed, null_if_nan, round_half_even_exact
 from fareflow.functions.text import clean_key, trim_unicode
 from fareflow.functions.timeparse import parse_wall_clock
 
 __all__ = [
     "bearing_deg",
     "clean_key",
+    "format_fixed",
     "hash_fraction_below",
     "haversine_km",
     "md5_unit_bucket",

@@ -38,3 +38,8 @@ def round_half_even_exact(x: Column, places: int) -> Column:
         .otherwise(F.rint(p))
     )
     return F.when(x.isNotNull(), k / F.lit(scale))
+
+
+def format_fixed(x: Column, places: int) -> Column:
+    """``x`` as text with ``places`` decimals from its exact value (halves to even); null stays null."""
+    return F.when(x.isNotNull(), F.format_string(f"%.{places}f", round_half_even_exact(x, places)))

@@ -27,38 +27,45 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 # ---------------------------------------------------------------- predicates
-# Each predicate is true for rows the step keeps and never null, so a row that
-# fails it is removed and the predicates can be combined for auditing.
+# Each predicate is true for rows the step keeps; it may be null for missing
+# values, which a filter treats as false. Plain comparisons (no coalesce
+# wrapper) let Catalyst push them into the Parquet scan for row-group
+# skipping. ``definitely`` makes a predicate null-free where predicates are
+# combined for counting.
+
+
+def definitely(cond: Column) -> Column:
+    """``cond`` with null read as false."""
+    return F.coalesce(cond, F.lit(False))
 
 
 def is_positive(c: Column) -> Column:
     """Strictly positive; null and NaN fail."""
-    return F.coalesce((c > 0) & ~F.isnan(c), F.lit(False))
+    return (c > 0) & ~F.isnan(c)
 
 
 def in_range(c: Column, lo: float, hi: float) -> Column:
     """lo <= c <= hi, both ends included; null and NaN fail."""
-    return F.coalesce(c.between(lo, hi) & ~F.isnan(c), F.lit(False))
+    return (c >= lo) & (c <= hi) & ~F.isnan(c)
 
 
 def is_not_zero(cols: Iterable[str]) -> Column:
     """No listed column equals 0 (-0.0 included); null and NaN are not zero."""
-    conds = [~F.coalesce(F.col(c) == 0, F.lit(False)) for c in cols]
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
+    out = None
+    for name in cols:
+        c = F.col(name)
+        keep = c.isNull() | (c != 0)
+        out = keep if out is None else (out & keep)
     return out
 
 
 def is_present(cols: Iterable[str]) -> Column:
     """Every listed column is neither null nor NaN."""
-    conds = []
+    out = None
     for name in cols:
         c = F.col(name)
-        conds.append(F.coalesce(c.isNotNull() & ~F.isnan(c), F.lit(False)))
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
+        keep = c.isNotNull() & ~F.isnan(c)
+        out = keep if out is None else (out & keep)
     return out
 
 

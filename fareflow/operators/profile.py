@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from fareflow.config import COORDINATE_COLUMNS, DISTANCE_MAX_KM
 from fareflow.operators.cleaning import default_recipe, distance_step
+from fareflow.operators.cleaning import definitely as cleaning_definitely
 from fareflow.operators.features import trip_distance
 from fareflow.operators.summaries import NUMERIC_TYPES, numeric_columns
 
@@ -249,7 +250,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     passed = F.lit(True)
     aggs = [F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")]
     for i, step in enumerate(steps):
-        keep = step.keep()
+        keep = cleaning_definitely(step.keep())
         aggs.append(F.count_if(passed & ~keep).alias(f"removed_{i}"))
         passed = passed & keep
     totals = feats.agg(*aggs).first()
