@@ -30,6 +30,9 @@ from fareflow.models.prepare import fold_expr
 MAX_TREE_DEPTH = 30
 # Candidate split thresholds per feature; more bins approach exact splits.
 DEFAULT_MAX_BINS = 256
+# Forests grow many deep trees at once, and Spark aggregates a histogram of
+# bins x features for every open node; its default of 32 bins keeps that small.
+FOREST_MAX_BINS = 32
 
 DECISION_TREE_GRID = {"max_depth": (8, 12, 16, 20), "min_leaf": (5, 10, 20)}
 RANDOM_FOREST_GRID = {"max_depth": (16, 20), "min_leaf": (5, 10)}
@@ -73,7 +76,7 @@ def make_estimator(s: TreeSettings, label: str = TARGET_COLUMN, prediction: str
         minInstancesPerNode=max(1, int(s.min_leaf)),
         maxBins=s.max_bins,
         seed=s.seed,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=256 if s.family == "random_forest" else 1024,
         cacheNodeIds=True,
     )
     if s.family == "decision_tree":
@@ -159,6 +162,114 @@ def grid_search(
 
 
 def importances(model, columns: Sequence[str] = FEATURE_COLUMNS) -> list[tuple[str, float]]:
-    """Feature importances (share of total squared-error reduction), in feature order."""
-    vec = model.featureImportances.toArray()
+    """Feature importances (share of total squared-error reduction), in feature order.
+
+    For a boosting ensemble (a list of trees) the trees' normalised
+    importances are averaged.
+    """
+    if isinstance(model, list):
+        vecs = [t.featureImportances.toArray() for t in model]
+        vec = sum(vecs) / len(vecs)
+        total = float(vec.sum())
+        vec = vec / total if total > 0 else vec
+    else:
+        vec = model.featureImportances.toArray()
     return [(c, float(v)) for c, v in zip(columns, vec)]
+
+
+# ---------------------------------------------------------------- boosting
+
+
+def fit_boosting(
+    train: DataFrame,
+    settings: TreeSettings,
+    label: str = TARGET_COLUMN,
+    checkpoint_every: int = 10,
+):
+    """Squared-error gradient boosting from the training mean, on Spark regression trees.
+
+    Starts from F0 = mean label; tree m is a regression tree of depth
+    ``max_depth`` fitted to the residuals y - F_{m-1}, and F_m = F_{m-1} +
+    learning_rate x tree_m. Spark's own booster gives its first tree full
+    weight, which differs from this shrink-from-the-mean scheme, so the loop
+    is written out here. Each round is a distributed tree fit; the running
+    prediction is cached and its lineage cut with a reliable checkpoint every
+    ``checkpoint_every`` rounds. Returns (initial value, list of tree models).
+    """
+    from fareflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(train.sparkSession)
+    init = float(train.agg(F.avg(label)).first()[0])
+    current = train.select(VECTOR_COL, F.col(label).alias("_y"), F.lit(init).alias("_f")).cache()
+    fitted = []
+    for m in range(settings.n_trees):
+        est = DecisionTreeRegressor(
+            featuresCol=VECTOR_COL,
+            labelCol="_r",
+            predictionCol="_p",
+            maxDepth=min(settings.max_depth or MAX_TREE_DEPTH, MAX_TREE_DEPTH),
+            minInstancesPerNode=max(1, int(settings.min_leaf)),
+            maxBins=settings.max_bins,
+            seed=settings.seed + m,
+        )
+        tree = est.fit(current.withColumn("_r", F.col("_y") - F.col("_f")))
+        fitted.append(tree)
+        nxt = tree.transform(current).select(
+            VECTOR_COL, "_y", (F.col("_f") + F.lit(settings.learning_rate) * F.col("_p")).alias("_f")
+        )
+        if (m + 1) % checkpoint_every == 0:
+            nxt = nxt.checkpoint(eager=True)
+        nxt = nxt.cache()
+        nxt.count()
+        current.unpersist()
+        current = nxt
+    current.unpersist()
+    return init, fitted
+
+
+def boosting_stages(init: float, fitted, learning_rate: float):
+    """Pipeline stages that score a fitted boosting ensemble: one column per tree, then the sum."""
+    from pyspark.ml.feature import SQLTransformer
+
+    stages = []
+    for i, tree in enumerate(fitted):
+        tree = tree.copy()
+        tree.setPredictionCol(f"_tree_{i}")
+        stages.append(tree)
+    total = " + ".join(f"_tree_{i}" for i in range(len(fitted)))
+    stages.append(
+        SQLTransformer(
+            statement=f"SELECT *, {init!r}D + {learning_rate!r}D * ({total}) AS prediction FROM __THIS__"
+        )
+    )
+    return stages
+
+
+def boosting_cv(
+    train: DataFrame,
+    base: TreeSettings,
+    depths,
+    folds: int = 3,
+    fold_salt: str = "cv:42:",
+    label: str = TARGET_COLUMN,
+) -> pd.DataFrame:
+    """Cross-validated RMSE of boosting for each tree depth (folds as in ``grid_search``)."""
+    data = add_folds(train, fold_salt, folds).cache()
+    rows = []
+    for i, depth in enumerate(depths):
+        errs = []
+        for f in range(folds):
+            s = TreeSettings(**{**base.__dict__, "max_depth": depth})
+            init, fitted = fit_boosting(data.where(F.col("fold") != f), s, label)
+            scored = data.where(F.col("fold") == f)
+            for stage in boosting_stages(init, fitted, s.learning_rate):
+                scored = stage.transform(scored)
+            err = scored.agg(F.sqrt(F.avg((F.col(label) - F.col("prediction")) ** 2))).first()[0]
+            errs.append(float(err))
+        rows.append({"max_depth": depth, "min_leaf": base.min_leaf, "cv_rmse": sum(errs) / len(errs), "order": i})
+    data.unpersist()
+    table = pd.DataFrame(rows)
+    ranked = sorted(range(len(rows)), key=lambda i: (rows[i]["cv_rmse"], i))
+    table["rank"] = [ranked.index(i) + 1 for i in range(len(rows))]
+    table["chosen"] = table["rank"] == 1
+    return table

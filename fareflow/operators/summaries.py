@@ -152,7 +152,7 @@ def box_stats(
     about 1/accuracy) for unbounded value domains. Whiskers are the extreme
     values within 1.5 IQR of the box, never inside it; they need the quartiles,
     so a second pass joins the per-group statistics back (one row per group,
-    which adaptive execution broadcasts).
+    which adaptive execution broadcasts) and also counts the outliers.
     """
     vals = df.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v")
@@ -179,34 +179,34 @@ def box_stats(
         F.col("q")[1].cast("double").alias("median"),
         F.col("q")[2].cast("double").alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    # No value lies between a fence and its whisker (the whisker is the extreme
+    # value inside the fence, or the quartile when none lies between), so the
+    # values beyond the whiskers are exactly those beyond the fences, and one
+    # pass after the quartiles gives whiskers and outliers together.
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = (
+    tails = (
         vals.join(stats.select("g", "q1", "q3", "iqr"), "g")
         .groupBy("g")
         .agg(
             F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("lo_in"),
             F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("hi_in"),
-        )
-    )
-    wl = F.least(F.col("lo_in"), F.col("q1"))
-    wh = F.greatest(F.col("hi_in"), F.col("q3"))
-    with_w = stats.join(whiskers, "g").select(
-        "g", "n", "q1", "median", "q3", "iqr", wl.alias("whisker_low"), wh.alias("whisker_high")
-    )
-    outliers = (
-        vals.join(with_w.select("g", "whisker_low", "whisker_high"), "g")
-        .groupBy("g")
-        .agg(
-            F.count_if(
-                (F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))
-            ).alias("outliers")
+            F.count_if((F.col("v") < low_fence) | (F.col("v") > high_fence)).alias("outliers"),
         )
     )
     return (
-        with_w.join(outliers, "g")
-        .withColumn("outliers", F.col("outliers").cast("bigint"))
-        .withColumnRenamed("g", group_col)
+        stats.join(tails, "g")
+        .select(
+            F.col("g").alias(group_col),
+            "n",
+            "q1",
+            "median",
+            "q3",
+            "iqr",
+            F.least(F.col("lo_in"), F.col("q1")).alias("whisker_low"),
+            F.greatest(F.col("hi_in"), F.col("q3")).alias("whisker_high"),
+            F.col("outliers").cast("bigint").alias("outliers"),
+        )
         .orderBy(group_col)
     )
 

@@ -132,6 +132,10 @@ def fit_tree_family(
     key = FAMILY_KEYS[name]
     std = trees.assemble(data.scaler.transform(data.train))
     base = trees.TreeSettings(family=key)
+    if key == "random_forest":
+        # Forests of deep trees: Spark's default binning keeps the per-node
+        # histograms (bins x features per open node) small.
+        base.max_bins = trees.FOREST_MAX_BINS
     if key == "gradient_boosting":
         base.max_depth, base.min_leaf = 5, 1
         tune = False if tune is None else tune
@@ -139,32 +143,28 @@ def fit_tree_family(
     else:
         tune = True if tune is None else tune
         default_grid = trees.DECISION_TREE_GRID if key == "decision_tree" else trees.RANDOM_FOREST_GRID
-    label = TARGET_COLUMN
-    offset = 0.0
-    if key == "gradient_boosting":
-        # Boosting starts from the training mean: fit the centred label.
-        offset = float(std.agg(F.avg(TARGET_COLUMN)).first()[0])
-        std = std.withColumn("_label_c", F.col(TARGET_COLUMN) - F.lit(offset))
-        label = "_label_c"
     search = None
+    assembler = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURE_COLUMNS], outputCol=trees.VECTOR_COL)
+    stages = [scaler_stage(data.scaler.means, data.scaler.scales), assembler]
+    if key == "gradient_boosting":
+        settings = base
+        if tune:
+            search = trees.boosting_cv(std, base, (grid or default_grid)["max_depth"])
+            best = search.loc[search.chosen].iloc[0]
+            settings = trees.TreeSettings(**{**base.__dict__, "max_depth": int(best.max_depth)})
+        init, fitted = trees.fit_boosting(std, settings)
+        stages += trees.boosting_stages(init, fitted, settings.learning_rate)
+        model = FareModel(name, PipelineModel(stages))
+        return FitResult(model, search=search, settings=settings, spark_model=fitted, details={"init": init})
     if tune:
         search, spark_model, settings = trees.grid_search(
-            std, base, grid or default_grid, label=label, parallelism=parallelism
+            std, base, grid or default_grid, parallelism=parallelism
         )
     else:
         settings = base
-        spark_model = trees.make_estimator(settings, label).fit(std)
-    assembler = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURE_COLUMNS], outputCol=trees.VECTOR_COL)
-    stages = [scaler_stage(data.scaler.means, data.scaler.scales), assembler]
-    if key == "gradient_boosting":
-        spark_model.setPredictionCol("_raw_prediction")
-        stages += [
-            spark_model,
-            SQLTransformer(statement=f"SELECT *, _raw_prediction + {offset!r}D AS prediction FROM __THIS__"),
-        ]
-    else:
-        spark_model.setPredictionCol("prediction")
-        stages.append(spark_model)
+        spark_model = trees.make_estimator(settings).fit(std)
+    spark_model.setPredictionCol("prediction")
+    stages.append(spark_model)
     model = FareModel(name, PipelineModel(stages))
     return FitResult(model, search=search, settings=settings, spark_model=spark_model)
 
