@@ -54,8 +54,25 @@ def distance_filter(
 
 
 def cleaned_with_features(raw: DataFrame) -> DataFrame:
-    """Cleaned trips with all eleven features, before the distance filter."""
-    return features.engineer_features(cleaning.clean_trips(raw)).select(*PROCESSED_COLUMNS)
+    """Cleaned trips with all eleven features, before the distance filter.
+
+    The pickup text is parsed once per raw row as an output of the
+    de-duplicating aggregate (every row of a group has the same text, so
+    ``min`` of the parse is the parse). Derived from an aggregate output, the
+    calendar features are opaque to predicate pushdown: a later filter such
+    as "hour is not null" is evaluated on the aggregated rows instead of being
+    inlined, regex and all, into the scan filter once per predicate.
+    """
+    kept = raw
+    for step in cleaning.default_recipe():
+        if step.keep is not None:
+            kept = kept.where(step.keep())
+    grouped = kept.groupBy(*VALUE_COLUMNS).agg(
+        F.min("row_no").alias("trip_id"),
+        F.min(features.parse_wall_clock(F.col("pickup_datetime"))).alias("_pickup_ts"),
+    )
+    parsed = grouped.drop("pickup_datetime").withColumnRenamed("_pickup_ts", "pickup_datetime")
+    return features.engineer_features(parsed, parse_time=False).select(*PROCESSED_COLUMNS)
 
 
 def preprocess(raw: DataFrame) -> DataFrame:
