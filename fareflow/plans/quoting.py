@@ -245,3 +245,7 @@ def run_history_report(spark, data_dir):
 
 def run_history_points(spark, data_dir):
     return history.history_points(read_table(spark, data_dir, "quote_log"))
+
+
+def run_double_click_quotes(spark, data_dir):
+    return history.double_click_quotes(read_table(spark, data_dir, "quote_log"))

@@ -198,3 +198,29 @@ def test_exact_half_even_rounding(spark):
 def test_clean_key(spark):
     df = spark.createDataFrame([(" comfort",), ("XL",), ("Economy ",), ("premium",), (None,)], "k string")
     assert [r.c for r in df.select(clean_key(F.col("k")).alias("c")).collect()] == ["comfort", "xl", "economy", "premium", None]
+
+
+def test_double_click_quotes(spark):
+    from datetime import datetime
+
+    from fareflow.operators.history import double_click_quotes
+    from fareflow.sources.quote_log import LOG_SCHEMA
+
+    t0 = datetime(2018, 5, 1, 12, 0, 0)
+    base = (40.7, -73.9, 40.8, -73.95, datetime(2018, 5, 1, 11, 0, 0), 1, "xl", 5.0, 0, 0, "m", 12.0)
+
+    def row(i, secs, fare=12.0):
+        vals = list(base)
+        vals[-1] = fare
+        return (i, *vals[:4], vals[4], vals[5], vals[6], vals[7], vals[8], vals[9], vals[10], vals[11],
+                t0.replace(second=secs, microsecond=0))
+
+    rows = [
+        row(1, 0),
+        row(2, 1),  # repeat of 1 after one second: a double click
+        row(3, 4),  # repeat of 2 but three seconds later: not a double click
+        row(4, 5, fare=13.0),  # next id a second later but another fare
+    ]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = [(r.id, r.previous_id, r.seconds_apart) for r in double_click_quotes(log).collect()]
+    assert got == [(2, 1, 1.0)]
