@@ -48,7 +48,7 @@ VALUE_COLUMNS = (
 # Calendar features derived from the pickup time.
 CALENDAR_COLUMNS = ("hour", "day", "month", "year", "dayofweek")
 
-# The model contract: sixteen features in this order, and the target.
+# Model inputs: sixteen features in this order, and the target.
 FEATURE_COLUMNS = (
     "pickup_longitude",
     "pickup_latitude",

@@ -2,7 +2,7 @@
 
 One aggregation pass computes n, sums, the cross-product matrix Z'Z and Z'y
 of the (standardised) training rows; the executors do all the row work and
-the driver solves 16 x 16 systems. Ordinary least squares takes the
+the Spark driver solves 16 x 16 systems. Ordinary least squares takes the
 minimum-norm solution, ridge the closed form, lasso cyclic coordinate descent
 on the Gram matrix. The ridge penalty search uses the exact leave-one-out
 shortcut (residual / (1 - leverage)) computed for all candidates in one more

@@ -70,17 +70,13 @@ def is_present(cols: Iterable[str]) -> Column:
 
 
 def _is_present_any_type(df: DataFrame, cols: Sequence[str]) -> Column:
+    """Every listed column present; NaN counts as missing in floating columns."""
     types = dict(df.dtypes)
-    conds = []
+    out = None
     for name in cols:
         c = F.col(name)
-        if types.get(name) in ("double", "float"):
-            conds.append(F.coalesce(c.isNotNull() & ~F.isnan(c), F.lit(False)))
-        else:
-            conds.append(c.isNotNull())
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
+        keep = c.isNotNull() & ~F.isnan(c) if types.get(name) in ("double", "float") else c.isNotNull()
+        out = keep if out is None else (out & keep)
     return out
 
 

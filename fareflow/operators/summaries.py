@@ -71,32 +71,35 @@ def histogram(
         F.col("x").isNotNull() & ~F.isnan("x")
     )
     rng = value_range if value_range is not None else _bin_range(vals, "x")
-    all_bins = spark.range(bins).withColumnRenamed("id", "bin")
     if rng is None:
-        counts = all_bins.limit(0).withColumn(count_name, F.lit(0).cast("bigint"))
-        lo, width = 0.0, 0.0
-    else:
-        lo, hi = float(rng[0]), float(rng[1])
-        width = (hi - lo) / bins
-        counts = (
-            vals.where(F.col("x").between(lo, hi))
-            .select(
-                F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
-                .cast("bigint")
-                .alias("bin")
-            )
-            .groupBy("bin")
-            .agg(F.count(F.lit(1)).alias(count_name))
+        # No values at all: no range, so no bins.
+        return spark.createDataFrame(
+            [], f"bin bigint, bin_start double, bin_end double, {count_name} bigint"
         )
-    out = all_bins.join(counts, "bin", "left").select(
-        F.col("bin").cast("bigint").alias("bin"),
-        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_start"),
-        (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("bin_end"),
-        F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
+    lo, hi = float(rng[0]), float(rng[1])
+    width = (hi - lo) / bins
+    counts = (
+        vals.where(F.col("x").between(lo, hi))
+        .select(
+            F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
+            .cast("bigint")
+            .alias("bin")
+        )
+        .groupBy("bin")
+        .agg(F.count(F.lit(1)).alias(count_name))
+    )
+    # At most ``bins`` rows on each side of this join.
+    all_bins = spark.range(bins).withColumnRenamed("id", "bin")
+    return (
+        all_bins.join(F.broadcast(counts), "bin", "left")
+        .select(
+            F.col("bin").cast("bigint").alias("bin"),
+            (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_start"),
+            (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("bin_end"),
+            F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
+        )
+        .orderBy("bin")
     )
-    if rng is None:
-        out = out.limit(0)
-    return out.orderBy("bin")
 
 
 def fare_histogram(trips: DataFrame, bins: int = 50) -> DataFrame:

@@ -91,8 +91,9 @@ def read_raw_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     """Read a raw trip export (Parquet or CSV with a header) with the fixed schema.
 
     Parquet carries its own types in the footers, which are checked against the
-    stated schema; CSV is read as text and cast with ``try_cast`` semantics never
-    being needed because an explicit schema is given to the reader.
+    stated schema. CSV columns are matched by header name and read with the
+    stated types (no inference); a value that does not parse as its type fails
+    the read.
     """
     if fmt == "parquet":
         return ingest_raw_trips(spark.read.parquet(path))
