@@ -40,8 +40,11 @@ def _long_form(row_df: DataFrame, names: Sequence[str], value_cols: Sequence[str
     return row_df.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
-def profile_shape(df: DataFrame) -> DataFrame:
-    """One row per column: position, name, SQL type, numeric or not, row and column counts."""
+def profile_shape(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """One row per column: position, name, SQL type, numeric or not, row and column counts.
+
+    ``n_rows`` may be passed when already counted (see ``column_totals``).
+    """
     spark = df.sparkSession
     rows = [
         (i + 1, f.name, f.dataType.simpleString(), isinstance(f.dataType, NUMERIC_TYPES))
@@ -50,7 +53,7 @@ def profile_shape(df: DataFrame) -> DataFrame:
     cols = spark.createDataFrame(
         rows, "position bigint, column_name string, data_type string, is_numeric boolean"
     )
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     return (
         cols.withColumn("n_rows", F.lit(n_rows).cast("bigint"))
         .withColumn("n_columns", F.lit(len(df.columns)).cast("bigint"))
@@ -70,6 +73,31 @@ def null_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def column_totals(df: DataFrame, zero_columns: Sequence[str] = COORDINATE_COLUMNS) -> dict:
+    """Row count, missing values per column and rows with a zero coordinate, in one pass.
+
+    Feeds ``profile_shape``, ``null_counts`` and ``zero_coordinate_rows`` of
+    the same input so a profiling job scans it once for all three.
+    """
+    names = df.columns
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs += [F.count_if(_is_missing(df, n)).alias(f"nulls_{i}") for i, n in enumerate(names)]
+    present = [c for c in zero_columns if c in names]
+    if present:
+        aggs.append(F.count_if(any_zero(present)).alias("zero_rows"))
+    row = df.agg(*aggs).first()
+    return {
+        "n_rows": int(row["n_rows"]),
+        "nulls": [(n, int(row[f"nulls_{i}"])) for i, n in enumerate(names)],
+        "zero_rows": int(row["zero_rows"]) if present else 0,
+    }
+
+
+def null_counts_from_totals(spark, totals: dict) -> DataFrame:
+    """The ``null_counts`` table from ``column_totals``."""
+    return spark.createDataFrame(totals["nulls"], "column_name string, nulls bigint")
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows beyond the first of each group of identical rows, and the total row count."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
@@ -160,16 +188,24 @@ def _zero(c: str):
     return F.coalesce(F.col(c) == 0, F.lit(False))
 
 
-def zero_coordinate_rows(df: DataFrame, columns: Sequence[str] = COORDINATE_COLUMNS) -> DataFrame:
-    """Rows with any coordinate exactly 0, each carrying the total of such rows.
-
-    The total is counted first (one aggregate job) and attached as a literal.
-    """
+def any_zero(columns: Sequence[str] = COORDINATE_COLUMNS):
+    """True when any listed column equals 0 (-0.0 included); null is not zero."""
     cond = None
     for c in columns:
         cond = _zero(c) if cond is None else (cond | _zero(c))
-    rows = df.where(cond).select("row_no", *columns)
-    total = rows.count()
+    return cond
+
+
+def zero_coordinate_rows(
+    df: DataFrame, columns: Sequence[str] = COORDINATE_COLUMNS, total: int | None = None
+) -> DataFrame:
+    """Rows with any coordinate exactly 0, each carrying the total of such rows.
+
+    The total is counted first (one aggregate job, unless passed in) and
+    attached as a literal.
+    """
+    rows = df.where(any_zero(columns)).select("row_no", *columns)
+    total = rows.count() if total is None else total
     return rows.withColumn("zero_rows", F.lit(total).cast("bigint"))
 
 

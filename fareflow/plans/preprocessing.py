@@ -85,13 +85,18 @@ def preprocess(raw: DataFrame) -> DataFrame:
 
 
 def raw_profiles(raw: DataFrame) -> dict[str, DataFrame]:
-    """The profiles taken of raw rows before cleaning."""
+    """The profiles taken of raw rows before cleaning.
+
+    Row count, missing values and the zero-coordinate total come from one
+    shared aggregation pass over the raw table.
+    """
+    totals = profile.column_totals(raw)
     return {
-        "shape": profile.profile_shape(raw),
-        "null_counts": profile.null_counts(raw),
+        "shape": profile.profile_shape(raw, n_rows=totals["n_rows"]),
+        "null_counts": profile.null_counts_from_totals(raw.sparkSession, totals),
         "duplicate_count": profile.duplicate_count(raw),
         "describe": profile.describe_columns(raw),
-        "zero_coordinate_rows": profile.zero_coordinate_rows(raw),
+        "zero_coordinate_rows": profile.zero_coordinate_rows(raw, total=totals["zero_rows"]),
         "target_correlation": profile.target_correlation(raw),
     }
 
@@ -99,9 +104,10 @@ def raw_profiles(raw: DataFrame) -> dict[str, DataFrame]:
 def cleaned_profiles(cleaned: DataFrame) -> dict[str, DataFrame]:
     """The profiles taken again after cleaning (value columns only)."""
     values = cleaned.select(*VALUE_COLUMNS)
+    totals = profile.column_totals(values, zero_columns=())
     return {
-        "shape": profile.profile_shape(values),
-        "null_counts": profile.null_counts(values),
+        "shape": profile.profile_shape(values, n_rows=totals["n_rows"]),
+        "null_counts": profile.null_counts_from_totals(values.sparkSession, totals),
         "duplicate_count": profile.duplicate_count(values),
         "describe": profile.describe_columns(values),
         "zero_counts": profile.zero_counts(values),
