@@ -224,3 +224,26 @@ def test_double_click_quotes(spark):
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     got = [(r.id, r.previous_id, r.seconds_apart) for r in double_click_quotes(log).collect()]
     assert got == [(2, 1, 1.0)]
+
+
+def test_history_view_on_small_and_empty_logs(spark):
+    from datetime import datetime
+
+    from fareflow.operators import history
+    from fareflow.sources.quote_log import LOG_SCHEMA
+
+    rows = [
+        (i, 40.7, -73.9, 40.8, -73.95, datetime(2018, 5, 1, 11, 0, 0), 1, "xl", 1.0 * i, 0, 0, "m", 10.0 + i,
+         datetime(2018, 5, 1, 12, 0, i))
+        for i in range(1, 26)
+    ]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    recent = history.recent_quotes(log).collect()
+    assert [r.id for r in recent] == list(range(25, 5, -1))
+    assert [r.rank for r in recent] == list(range(1, 21))
+    summary = history.history_summary(log).collect()[0]
+    assert (summary.quotes, summary.avg_fare, summary.total_distance_km) == (20, 25.5, float(sum(range(6, 26))))
+    assert history.history_points(log).count() == 40
+    empty = spark.createDataFrame([], LOG_SCHEMA)
+    assert history.recent_quotes(empty).count() == 0
+    assert history.history_summary(empty).count() == 0
