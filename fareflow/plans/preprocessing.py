@@ -158,15 +158,8 @@ LEGACY_COLUMNS = (
 )
 
 
-def legacy_preprocess(raw: DataFrame) -> DataFrame:
-    """The older recipe: row filters without de-duplication, fewer features.
-
-    Keeps every raw row (repeats included) with a positive fare, 1-4
-    passengers, coordinates in range and non-zero; fills missing dropoff
-    coordinates with the mean of the rows kept so far; adds calendar parts,
-    distance and boolean weekend and rush-hour flags; then keeps lengths in
-    [0.01, 150] km.
-    """
+def legacy_featured(raw: DataFrame) -> DataFrame:
+    """The older recipe up to its features, before the distance filter."""
     kept = (
         raw.where(cleaning.is_positive(F.col("fare_amount")))
         .where(cleaning.in_range(F.col("passenger_count"), PASSENGERS_MIN, PASSENGERS_MAX))
@@ -179,25 +172,48 @@ def legacy_preprocess(raw: DataFrame) -> DataFrame:
     filled = cleaning.mean_impute(kept, ("dropoff_longitude", "dropoff_latitude"))
     parsed = features.parse_pickup_time(filled)
     cal = features.calendar_parts(F.col("pickup_datetime"))
-    with_feats = parsed.withColumns(cal).transform(features.trip_distance).withColumns(
-        {
-            "is_weekend": features.weekend_flag_expr(F.col("dayofweek")) == 1,
-            "is_rush_hour": features.rush_hour_flag_expr(F.col("hour")) == 1,
-        }
+    return (
+        parsed.withColumns(cal)
+        .transform(features.trip_distance)
+        .withColumns(
+            {
+                "is_weekend": features.weekend_flag_expr(F.col("dayofweek")) == 1,
+                "is_rush_hour": features.rush_hour_flag_expr(F.col("hour")) == 1,
+            }
+        )
+        .select(*LEGACY_COLUMNS)
     )
-    return distance_filter(with_feats).select(*LEGACY_COLUMNS)
+
+
+def legacy_preprocess(raw: DataFrame) -> DataFrame:
+    """The older recipe: row filters without de-duplication, fewer features.
+
+    Keeps every raw row (repeats included) with a positive fare, 1-4
+    passengers, coordinates in range and non-zero; fills missing dropoff
+    coordinates with the mean of the rows kept so far; adds calendar parts,
+    distance and boolean weekend and rush-hour flags; then keeps lengths in
+    [0.01, 150] km.
+    """
+    return distance_filter(legacy_featured(raw))
 
 
 def run_legacy_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Legacy job: profiles before and after, the long-trip count, and the write."""
+    """Legacy job: profiles before and after, the long-trip count, and the write.
+
+    Trips over 150 km are counted on the featured rows before the distance
+    filter removes them.
+    """
     for name, df in raw_profiles(raw).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/raw/{name}")
-    processed_path = f"{out_dir}/processed"
-    legacy_preprocess(raw).write.mode("overwrite").parquet(processed_path)
-    processed = spark.read.parquet(processed_path)
-    profile.long_trip_count(processed).write.mode("overwrite").parquet(
+    stage_path = f"{out_dir}/_stage/featured"
+    legacy_featured(raw).write.mode("overwrite").parquet(stage_path)
+    featured = spark.read.parquet(stage_path)
+    profile.long_trip_count(featured).write.mode("overwrite").parquet(
         f"{out_dir}/reports/long_trip_count"
     )
+    processed_path = f"{out_dir}/processed"
+    distance_filter(featured).write.mode("overwrite").parquet(processed_path)
+    processed = spark.read.parquet(processed_path)
     for name, df in cleaned_profiles(processed).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/cleaned/{name}")
     return processed
