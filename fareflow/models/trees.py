@@ -30,9 +30,10 @@ from fareflow.models.prepare import fold_expr
 MAX_TREE_DEPTH = 30
 # Candidate split thresholds per feature; more bins approach exact splits.
 DEFAULT_MAX_BINS = 256
-# Forests grow many deep trees at once, and Spark aggregates a histogram of
-# bins x features for every open node; its default of 32 bins keeps that small.
-FOREST_MAX_BINS = 32
+# Ensembles (forests, boosting) use Spark's default of 32 bins: forests grow
+# many deep trees at once and Spark aggregates a bins x features histogram for
+# every open node, and boosting generalises better with coarser thresholds.
+ENSEMBLE_MAX_BINS = 32
 
 DECISION_TREE_GRID = {"max_depth": (8, 12, 16, 20), "min_leaf": (5, 10, 20)}
 RANDOM_FOREST_GRID = {"max_depth": (16, 20), "min_leaf": (5, 10)}
