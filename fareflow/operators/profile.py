@@ -99,11 +99,33 @@ def null_counts_from_totals(spark, totals: dict) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
-    """Rows beyond the first of each group of identical rows, and the total row count."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-    return groups.agg(
-        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("bigint").alias("duplicates"),
-        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("rows"),
+    """Rows beyond the first of each group of identical rows, and the total row count.
+
+    Two phases keep wide rows off the network. First every row is reduced to
+    a 64-bit hash of all its values (null-aware) and the hashes are counted,
+    partially on the map side, so only (hash, count) pairs are shuffled. Only
+    rows whose hash occurs more than once can be duplicates; they are joined
+    back on the hash (Spark may broadcast the candidate hashes or prune the
+    scan with a runtime filter) and grouped by their full values, so hash
+    collisions never change the answer.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    # Null markers make a null distinguishable from any value in the hash.
+    hashed = df.withColumn(
+        "_row_hash", F.xxhash64(*cols, *[F.col(f"`{c}`").isNull() for c in df.columns])
+    )
+    per_hash = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("c"))
+    totals = per_hash.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("rows")).first()
+    candidates = per_hash.where(F.col("c") > 1).select("_row_hash")
+    exact = (
+        hashed.join(candidates, "_row_hash", "left_semi")
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("duplicates"))
+        .first()
+    )
+    return df.sparkSession.createDataFrame(
+        [(int(exact["duplicates"]), int(totals["rows"]))], "duplicates bigint, rows bigint"
     )
 
 

@@ -247,3 +247,18 @@ def test_history_view_on_small_and_empty_logs(spark):
     empty = spark.createDataFrame([], LOG_SCHEMA)
     assert history.recent_quotes(empty).count() == 0
     assert history.history_summary(empty).count() == 0
+
+
+def test_duplicate_count_matches_brute_force(spark):
+    from collections import Counter
+
+    rows = [
+        (1, "a", None), (1, "a", None), (1, "a", 0.0), (1, None, 0.0), (1, None, 0.0), (1, None, 0.0),
+        (2, "", 1.5), (2, " ", 1.5), (2, "", 1.5), (None, None, None), (None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "a long, b string, c double")
+    got = profile.duplicate_count(df).collect()[0]
+    want = sum(n - 1 for n in Counter(rows).values())
+    assert (got.duplicates, got.rows) == (want, len(rows))
+    empty = spark.createDataFrame([], "a long")
+    assert tuple(profile.duplicate_count(empty).collect()[0]) == (0, 0)
