@@ -114,14 +114,14 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     hashed = df.withColumn(
         "_row_hash", F.xxhash64(*cols, *[F.col(f"`{c}`").isNull() for c in df.columns])
     )
-    per_hash = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("c"))
-    totals = per_hash.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("rows")).first()
-    candidates = per_hash.where(F.col("c") > 1).select("_row_hash")
+    per_hash = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_hash_rows"))
+    totals = per_hash.agg(F.coalesce(F.sum("_hash_rows"), F.lit(0)).alias("rows")).first()
+    candidates = per_hash.where(F.col("_hash_rows") > 1).select("_row_hash")
     exact = (
         hashed.join(candidates, "_row_hash", "left_semi")
         .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("duplicates"))
+        .agg(F.count(F.lit(1)).alias("_group_rows"))
+        .agg(F.coalesce(F.sum(F.col("_group_rows") - 1), F.lit(0)).alias("duplicates"))
         .first()
     )
     return df.sparkSession.createDataFrame(
