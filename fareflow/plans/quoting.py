@@ -249,3 +249,31 @@ def run_history_points(spark, data_dir):
 
 def run_double_click_quotes(spark, data_dir):
     return history.double_click_quotes(read_table(spark, data_dir, "quote_log"))
+
+
+def run_quote_trips_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    log: QuoteLog,
+    segment: str,
+    out_path: str,
+    model_name: str = "Gradient Boosting",
+) -> DataFrame:
+    """Quote the requests of ``data_dir`` with a stored model, loaded once.
+
+    An absent model fails before any request is read, with a not-found error
+    naming it.
+    """
+    from fareflow.models.store import load_model
+
+    model = load_model(spark, store_dir, model_name)
+    return run_quoting_job(
+        spark,
+        read_table(spark, data_dir, "trip_requests"),
+        read_table(spark, data_dir, "ride_types"),
+        model,
+        log,
+        segment,
+        out_path,
+    )
