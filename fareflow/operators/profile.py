@@ -7,6 +7,7 @@ per column however many columns there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -73,11 +74,21 @@ def null_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def column_totals(df: DataFrame, zero_columns: Sequence[str] = COORDINATE_COLUMNS) -> dict:
-    """Row count, missing values per column and rows with a zero coordinate, in one pass.
-
-    Feeds ``profile_shape``, ``null_counts`` and ``zero_coordinate_rows`` of
-    the same input so a profiling job scans it once for all three.
+def column_totals(
+    df: DataFrame,
+    zero_columns: Sequence[str] = COORDINATE_COLUMNS,
+    describe: Sequence[str] = (),
+    target: str | None = None,
+    exclude: Sequence[str] = ("trip_id", "row_no"),
+) -> dict:
+    """Column-level totals of ``df`` in one aggregation pass.
+
+    Always: the row count, missing values per column and the rows with a zero
+    coordinate. With ``describe``: count, mean, sample std, min and max of
+    those columns. With ``target``: the co-moments of every numeric column
+    with it. These feed ``profile_shape``, ``null_counts``,
+    ``zero_coordinate_rows``, ``describe_columns`` and ``target_correlation``
+    of the same input, so a profiling job scans it once for all of them.
     """
     names = df.columns
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -85,12 +96,72 @@ def column_totals(df: DataFrame, zero_columns: Sequence[str] = COORDINATE_COLUMN
     present = [c for c in zero_columns if c in names]
     if present:
         aggs.append(F.count_if(any_zero(present)).alias("zero_rows"))
+    described = [c for c in describe if c in names]
+    for i, c in enumerate(described):
+        v = F.when(~_is_missing(df, c), F.col(f"`{c}`").cast("double"))
+        aggs += [
+            F.count(v).alias(f"d_count_{i}"),
+            F.avg(v).alias(f"d_mean_{i}"),
+            F.stddev_samp(v).alias(f"d_std_{i}"),
+            F.min(v).alias(f"d_min_{i}"),
+            F.max(v).alias(f"d_max_{i}"),
+        ]
+    correlated = numeric_columns(df, exclude) if target in names else []
+    if correlated:
+        y = F.col(target).cast("double")
+        for i, c in enumerate(correlated):
+            x = F.col(c).cast("double")
+            aggs += [
+                F.regr_sxy(y, x).alias(f"c_sxy_{i}"),
+                F.regr_sxx(y, x).alias(f"c_sxx_{i}"),
+                F.regr_syy(y, x).alias(f"c_syy_{i}"),
+            ]
     row = df.agg(*aggs).first()
-    return {
+    out = {
         "n_rows": int(row["n_rows"]),
         "nulls": [(n, int(row[f"nulls_{i}"])) for i, n in enumerate(names)],
         "zero_rows": int(row["zero_rows"]) if present else 0,
+        "describe": [
+            (c, int(row[f"d_count_{i}"]), row[f"d_mean_{i}"], row[f"d_std_{i}"], row[f"d_min_{i}"], row[f"d_max_{i}"])
+            for i, c in enumerate(described)
+        ],
+        "correlation": [],
     }
+    for i, c in enumerate(correlated):
+        sxy, sxx, syy = row[f"c_sxy_{i}"], row[f"c_sxx_{i}"], row[f"c_syy_{i}"]
+        r = None
+        if sxy is not None and sxx is not None and syy is not None:
+            denom = math.sqrt(sxx * syy)
+            if denom != 0:
+                r = 1.0 if c == target else sxy / denom
+        out["correlation"].append((c, r))
+    return out
+
+
+def target_correlation_from_totals(spark, totals: dict) -> DataFrame:
+    """The ``target_correlation`` table from ``column_totals`` (ranked on the Spark driver, one row per column)."""
+    ranked = sorted(
+        enumerate(totals["correlation"]),
+        key=lambda t: (t[1][1] is None, -abs(t[1][1]) if t[1][1] is not None else 0.0, t[0]),
+    )
+    return spark.createDataFrame(
+        [(k + 1, c, r) for k, (_, (c, r)) in enumerate(ranked)], "rank bigint, column_name string, r double"
+    )
+
+
+def describe_from_totals(df: DataFrame, totals: dict, approx: bool = False, accuracy: int = 10000) -> DataFrame:
+    """``describe_columns`` of the columns in ``totals``, with only the quartile pass left to run."""
+    names = [d[0] for d in totals["describe"]]
+    quartiles = {r["column_name"]: r for r in _quartiles(df, names, approx, accuracy).collect()}
+    rows = []
+    for c, count, mean, std, mn, mx in totals["describe"]:
+        q = quartiles.get(c)
+        rows.append((c, count, mean, std, mn, q["p25"] if q else None, q["p50"] if q else None, q["p75"] if q else None, mx))
+    return df.sparkSession.createDataFrame(
+        rows,
+        "column_name string, count bigint, mean double, std double, min double, "
+        "p25 double, p50 double, p75 double, max double",
+    )
 
 
 def null_counts_from_totals(spark, totals: dict) -> DataFrame:
@@ -155,19 +226,7 @@ def describe_columns(
     if not names:
         return spark.createDataFrame([], schema)
     # Long form (pos, value) so one grouped aggregate serves every column.
-    stacked = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("pos"),
-                        F.when(~_is_missing(df, n), F.col(f"`{n}`").cast("double")).alias("v"),
-                    )
-                    for i, n in enumerate(names)
-                ]
-            )
-        ).alias("s")
-    ).select("s.pos", "s.v")
+    stacked = _stacked(df, names)
     present = stacked.where(F.col("v").isNotNull())
     moments = stacked.groupBy("pos").agg(
         F.count("v").alias("count"),
@@ -176,17 +235,7 @@ def describe_columns(
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    if approx:
-        q = present.groupBy("pos").agg(
-            F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q")
-        )
-    else:
-        q = (
-            present.groupBy("pos", "v")
-            .agg(F.count(F.lit(1)).alias("c"))
-            .groupBy("pos")
-            .agg(F.expr("percentile(v, array(0.25, 0.5, 0.75), c)").alias("q"))
-        )
+    q = _quartiles_by_pos(present, approx, accuracy)
     all_pos = spark.createDataFrame(list(enumerate(names)), "pos int, column_name string")
     return (
         all_pos.join(moments, "pos", "left")
@@ -206,6 +255,51 @@ def describe_columns(
     )
 
 
+def _stacked(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(pos, v) rows: each listed column's value as double, null when missing."""
+    return df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("pos"),
+                        F.when(~_is_missing(df, n), F.col(f"`{n}`").cast("double")).alias("v"),
+                    )
+                    for i, n in enumerate(names)
+                ]
+            )
+        ).alias("s")
+    ).select("s.pos", "s.v")
+
+
+def _quartiles_by_pos(present: DataFrame, approx: bool, accuracy: int) -> DataFrame:
+    """Quartiles per ``pos`` of non-missing (pos, v) rows, exact or approximate."""
+    if approx:
+        return present.groupBy("pos").agg(F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"))
+    return (
+        present.groupBy("pos", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("pos")
+        .agg(F.expr("percentile(v, array(0.25, 0.5, 0.75), c)").alias("q"))
+    )
+
+
+def _quartiles(df: DataFrame, names: Sequence[str], approx: bool, accuracy: int) -> DataFrame:
+    """column_name, p25, p50, p75 of the listed columns in one grouped pass."""
+    spark = df.sparkSession
+    if not names:
+        return spark.createDataFrame([], "column_name string, p25 double, p50 double, p75 double")
+    present = _stacked(df, names).where(F.col("v").isNotNull())
+    q = _quartiles_by_pos(present, approx, accuracy)
+    pos = spark.createDataFrame(list(enumerate(names)), "pos int, column_name string")
+    return pos.join(q, "pos").select(
+        "column_name",
+        F.col("q")[0].cast("double").alias("p25"),
+        F.col("q")[1].cast("double").alias("p50"),
+        F.col("q")[2].cast("double").alias("p75"),
+    )
+
+
 def _zero(c: str):
     return F.coalesce(F.col(c) == 0, F.lit(False))
 

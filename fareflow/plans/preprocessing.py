@@ -87,31 +87,37 @@ def preprocess(raw: DataFrame) -> DataFrame:
 def raw_profiles(raw: DataFrame) -> dict[str, DataFrame]:
     """The profiles taken of raw rows before cleaning.
 
-    Row count, missing values and the zero-coordinate total come from one
-    shared aggregation pass over the raw table.
+    Row count, missing values, the zero-coordinate total, the describe
+    moments and the fare correlations come from one shared aggregation pass
+    over the raw table; quartiles, duplicates and the zero-row listing need
+    their own passes.
     """
-    totals = profile.column_totals(raw)
+    spark = raw.sparkSession
+    totals = profile.column_totals(raw, describe=profile.DESCRIBE_DEFAULT, target="fare_amount")
     return {
         "shape": profile.profile_shape(raw, n_rows=totals["n_rows"]),
-        "null_counts": profile.null_counts_from_totals(raw.sparkSession, totals),
+        "null_counts": profile.null_counts_from_totals(spark, totals),
         "duplicate_count": profile.duplicate_count(raw),
-        "describe": profile.describe_columns(raw),
+        "describe": profile.describe_from_totals(raw, totals),
         "zero_coordinate_rows": profile.zero_coordinate_rows(raw, total=totals["zero_rows"]),
-        "target_correlation": profile.target_correlation(raw),
+        "target_correlation": profile.target_correlation_from_totals(spark, totals),
     }
 
 
 def cleaned_profiles(cleaned: DataFrame) -> dict[str, DataFrame]:
     """The profiles taken again after cleaning (value columns only)."""
     values = cleaned.select(*VALUE_COLUMNS)
-    totals = profile.column_totals(values, zero_columns=())
+    spark = values.sparkSession
+    totals = profile.column_totals(
+        values, zero_columns=(), describe=profile.DESCRIBE_DEFAULT, target="fare_amount"
+    )
     return {
         "shape": profile.profile_shape(values, n_rows=totals["n_rows"]),
-        "null_counts": profile.null_counts_from_totals(values.sparkSession, totals),
+        "null_counts": profile.null_counts_from_totals(spark, totals),
         "duplicate_count": profile.duplicate_count(values),
-        "describe": profile.describe_columns(values),
+        "describe": profile.describe_from_totals(values, totals),
         "zero_counts": profile.zero_counts(values),
-        "target_correlation": profile.target_correlation(values),
+        "target_correlation": profile.target_correlation_from_totals(spark, totals),
     }
 
 

@@ -85,3 +85,31 @@ def test_request_and_trip_features_agree(spark, small_dir):
     j = f.select("id", *cols).alias("a").join(t.select("id", *cols).alias("b"), "id")
     for c in cols:
         assert j.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).count() == 0
+
+
+def test_shared_profile_pass_equals_single_profiles(spark, small_dir):
+    import math
+
+    from fareflow.operators import profile
+
+    def same(a, b):
+        ra, rb = sorted(map(tuple, a.collect()), key=str), sorted(map(tuple, b.collect()), key=str)
+        assert len(ra) == len(rb)
+        for x, y in zip(ra, rb):
+            for u, v in zip(x, y):
+                if isinstance(u, float) and isinstance(v, float):
+                    assert math.isclose(u, v, rel_tol=1e-12, abs_tol=1e-12), (x, y)
+                else:
+                    assert u == v, (x, y)
+
+    raw = preprocessing.raw_trips(spark, small_dir)
+    shared = preprocessing.raw_profiles(raw)
+    same(shared["describe"], profile.describe_columns(raw))
+    same(shared["target_correlation"], profile.target_correlation(raw))
+    same(shared["null_counts"], profile.null_counts(raw))
+    same(shared["shape"], profile.profile_shape(raw))
+    cleaned = preprocessing.cleaned(spark, small_dir)
+    shared_clean = preprocessing.cleaned_profiles(cleaned)
+    values = cleaned.select(*preprocessing.VALUE_COLUMNS)
+    same(shared_clean["target_correlation"], profile.target_correlation(values))
+    same(shared_clean["describe"], profile.describe_columns(values))
