@@ -144,3 +144,16 @@ def test_save_load_same_predictions(spark, prepared):
     assert {r.split for r in metrics.collect()} == {"train", "test"}
     with pytest.raises(ModelNotFoundError):
         load_model(spark, store, "No Such Model")
+
+
+def test_boosting_depth_search_and_ensemble(spark, prepared):
+    from fareflow.models import trees
+
+    data, _ = prepared
+    std = trees.assemble(data.scaler.transform(data.train))
+    base = trees.TreeSettings(family="gradient_boosting", max_depth=5, min_leaf=1, n_trees=3, max_bins=32)
+    table = trees.boosting_cv(std, base, (2, 3))
+    assert list(table.max_depth) == [2, 3] and table.chosen.sum() == 1
+    init, fitted = trees.fit_boosting(std, base)
+    assert len(fitted) == 3 and all(t.depth <= 5 for t in fitted)
+    assert init == pytest.approx(float(std.agg(F.avg("fare_amount")).first()[0]))
