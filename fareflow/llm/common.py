@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from fareflow.session import new_work_dir
 
 _MULTIPLIER = np.uint64(0xFF51AFD7ED558CCD)
 _SHIFT = np.uint64(33)
+# The folders that this run's stored tables lie in.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -23,7 +26,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[out] = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``stored`` returned and that nothing will read again."""
+    for table in tables:
+        spark, path = table.sparkSession, _written.pop(table)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -72,6 +85,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("component")),
         "labels",
     )
+    made = [labels]
     while True:
         heard = (
             both.join(labels, both.b == labels.node)
@@ -82,6 +96,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         jump = labels.select(F.col("node").alias("near"), F.col("component").alias("far"))
         step = stored(nearer.join(jump, "near", "left").select("node", "old", F.least("near", "far").alias("component")), "labels")
         changed = step.where("component <> old").limit(1).count()
-        labels = step.select("node", "component")
+        discard(*made)
+        labels, made = step.select("node", "component"), [step]
         if not changed:
+            discard(both)
             return labels

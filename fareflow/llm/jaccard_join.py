@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import connected_components, list_column, mix64, stored, text_slices
+from fareflow.llm.common import connected_components, discard, list_column, mix64, stored, text_slices
 from fareflow.operators.joins import broadcast_if_small
 
 # Random odd 64-bit numbers: one for each word of a shingle (as many as the longest shingle).
@@ -155,6 +155,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     given = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     signed = stored(given.mapInArrow(partial(_sign, width=width, percent=percent), "doc_id long, n_shingles long, print long, signatures array<long>"), "signatures")
+    prints = stored(signed.select("doc_id", "n_shingles", "print"), "prints")
     bucket = Window.partitionBy("signature")
     members = (
         signed.select("print", F.explode("signatures").alias("signature"))
@@ -162,16 +163,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .withColumn("high", F.max("print").over(bucket))
     )
     buckets = stored(members.where("low <> high").select("signature", "print").distinct(), "buckets")
-    firsts = signed.where("signatures is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    discard(signed)
+    firsts = prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
     wanted = firsts.join(buckets.select("print").distinct(), "print")
     wanted = broadcast_if_small(stored(wanted, "compared"), MOST_BROADCAST_IDS)
     sets = stored(given.join(wanted, "doc_id").mapInArrow(partial(_sets, width=width), "print long, shingles array<long>").dropDuplicates(["print"]), "sets")
 
-    links = None
-    labels = buckets.select("print", F.col("print").alias("component")).distinct()
+    links = labels = None
     for turn in range(PIVOT_ROUNDS + 1):
-        now = buckets.join(labels, "print")
-        mixed = now.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket)).where("low <> high")
+        if labels is None:
+            mixed = buckets.withColumn("component", F.col("print"))
+        else:  # A bucket whose members have come together needs no further look.
+            now = buckets.select("signature", "print").join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
+            now = now.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
+            mixed = stored(now.where("low <> high").select("signature", "print", "component"), "buckets")
+            discard(buckets)
+            buckets = mixed
         if turn < PIVOT_ROUNDS:
             # Another pivot each time; every member is compared with the pivot it shares most buckets with.
             order = F.struct(F.xxhash64("print", F.lit(turn)).alias("h"), F.col("print").alias("pivot"), F.col("component").alias("its"))
@@ -179,21 +186,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             near = near.groupBy("print", F.col("p.pivot").alias("pivot")).count()
             pairs = near.groupBy(F.col("print").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
         else:
-            mixed = stored(mixed.select("signature", "print", "component"), "mixed")
             other = mixed.select("signature", F.col("print").alias("b"), F.col("component").alias("its"))
             pairs = mixed.join(other, "signature").where("component < its").select(F.col("print").alias("a"), "b").distinct()
         found = stored(_verified(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
-        joined = connected_components(links)
-        labels = stored(
-            buckets.select("print").distinct().join(joined.withColumnRenamed("node", "print"), "print", "left")
-            .select("print", F.coalesce("component", "print").alias("component")),
-            "labels",
-        )
-    smallest = signed.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
+        labels = connected_components(links).withColumnRenamed("node", "print")
+    discard(sets, buckets)
+    smallest = prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
     smallest = smallest.join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
     groups = smallest.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("copies").alias("n_docs")).where("n_docs > 1")
     classes = stored(smallest.join(groups, "component").select(F.col("print"), "component_id"), "classes")
-    return signed.select("doc_id", "n_shingles", "print").join(classes, "print", "left").select(
+    return prints.select("doc_id", "n_shingles", "print").join(classes, "print", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import list_column, mix64, stored, text_slices
+from fareflow.llm.common import discard, list_column, mix64, stored, text_slices
 from fareflow.llm.jaccard_join import WORD_FACTORS
 from fareflow.operators.joins import broadcast_if_small
 
@@ -171,6 +171,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .mapInArrow(_neighbours, "edge int, part int, seed long, doc_id long, position int, other_id long, other_position int"),
         "neighbours",
     )
+    discard(suffixes)
     # Two rows per partition: small enough for one ordered window.
     border = Window.orderBy("part", "edge")
     across = (
@@ -192,6 +193,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("doc_id", "start", "stop", "other_id", (F.col("start") + F.col("offset")).alias("other_start"), (F.col("stop") + F.col("offset")).alias("other_stop"))
     )
     runs = stored(runs, "runs")
+    discard(matched)
     wanted = runs.select("doc_id", "start", "stop").union(runs.select("other_id", "other_start", "other_stop")).distinct()
     wanted = stored(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges")), "ranges")
     around = stored(
