@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from fareflow.llm.common import list_column, text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Most entries of a task's memory of encoded words and chunks; when full, it starts anew.
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
 MOST_CHUNKS = 30_000
 CHUNK_BITS = 11  # chunks of about 2 KB
 _ROLL = 16
@@ -72,12 +73,12 @@ class Encoder:
         if len(self.ids) > MOST_WORDS:
             self.ids.clear()
         units = [_UNIT.findall(t) if self.by_word and not _OTHER_SPACE.search(t) else [t] if t else [] for t in texts]
-        new = list({u for x in units for u in x if u not in self.ids})
+        new = list(set().union(*units).difference(self.ids))
         known = self.ids
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
             for u, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[u] = np.array(e.ids, "<u4").tobytes()
+                known[u] = array("I", e.ids).tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, x)), "<u4") for x in units]
 
 
@@ -144,12 +145,12 @@ def encode_texts(texts: list[bytes], encoder: Encoder) -> list[np.ndarray]:
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
-    """Record batches with ``ids`` (unsigned ints) in place of ``text``. A null text is empty."""
+    """Record batches with ``ids`` (ints) in place of ``text``. A null text is empty."""
     encoder = Encoder.of(spec)
     for batch in text_slices(batches, "text", 4 << 20):
         ids = encode_texts([t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()], encoder)
         names = [c for c in batch.schema.names if c != "text"]
-        yield pa.record_batch([*[batch.column(c) for c in names], list_column(ids, pa.uint32())], [*names, "ids"])
+        yield pa.record_batch([*[batch.column(c) for c in names], list_column(ids, pa.int32())], [*names, "ids"])
 
 
 def token_bytes(spec: str) -> list[bytes]:

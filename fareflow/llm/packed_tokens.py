@@ -112,6 +112,6 @@ def document_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = unpack(row["packed"], row["bits"], 0, row["n_ids"])
             starts = np.array(row["doc_starts"], np.int64)
             yield pa.record_batch(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"]), list_column(np.split(ids, starts[1:]), pa.uint32())],
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["first"]), list_column(np.split(ids.view(np.int32), starts[1:]), pa.int32())],
                 ["doc_id", "start", "ids"],
             )
