@@ -1,84 +1,28 @@
-"""Running trip count and mean fare per clock hour, late rows included.
+"""Running trip count and mean fare per clock hour, however late a trip arrives.
 
-Valid trips (the preprocessing filters) with a parsed time are de-duplicated
-on their value columns within the watermark, then counted per clock hour. The watermark trails the latest pickup time by the lateness
-allowed (60 days), so late rows still count while state for older hours and
-older keys is dropped. Update mode emits the windows each batch changed;
-``foreachBatch`` writes them as that batch's segment, and the latest segment
-row of each window is its final value.
+The counts are read off the table that incremental preprocessing keeps, which
+holds every valid trip once. There is no watermark: one trip dated far ahead
+of its neighbours would make it discard all that follow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from fareflow.config import VALUE_COLUMNS
-from fareflow.functions.timeparse import parse_wall_clock
-from fareflow.sources.trips import RAW_TRIP_SCHEMA, ingest_raw_trips
-from fareflow.streaming.preprocess import valid_rows
-from fareflow.streaming.segments import read_segments, stream_source, use_rocksdb_state, write_segment
+from fareflow.streaming.preprocess import processed_from_segments, start_preprocess_stream
 
-DEFAULT_LATENESS = "60 days"
-
-
-def start_hourly_stream(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    base_path: str | None = None,
-    max_files: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
-    available_now: bool = True,
-) -> StreamingQuery:
-    use_rocksdb_state(spark)
-    raw = ingest_raw_trips(stream_source(spark, source, RAW_TRIP_SCHEMA, base_path, max_files))
-    # Watermarks need an instant (TIMESTAMP); the wall-clock time is kept for
-    # grouping. The hour keys are a small calendar-bounded set.
-    trips = (
-        valid_rows(raw)
-        .withColumn("pickup_ts", parse_wall_clock(F.col("pickup_datetime")))
-        .where(F.col("pickup_ts").isNotNull())
-        .withColumn("event_time", F.col("pickup_ts").cast("timestamp"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(list(VALUE_COLUMNS))
-    )
-    hourly = trips.groupBy(F.date_trunc("hour", F.col("pickup_ts")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum")
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_segment(
-            batch.select(
-                F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-                (F.col("window_start").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                "trips",
-                "fare_sum",
-            ),
-            out_dir,
-            batch_id,
-        )
-
-    writer = hourly.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+start_hourly_stream = start_preprocess_stream
 
 
 def hourly_from_segments(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final hourly rows: each window's row from its latest batch."""
-    seg = read_segments(
-        spark, out_dir, "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, fare_sum double"
-    )
-    latest = seg.groupBy("window_start").agg(
-        F.max_by(F.struct("window_end", "trips", "fare_sum"), F.col("batch")).alias("r")
+    """Hours with trips so far: window_start, window_end, trips and avg_fare."""
+    trips = processed_from_segments(spark, out_dir).where(F.col("pickup_datetime").isNotNull())
+    # Cut as text: truncating would pass the wall-clock time through the session's zone.
+    hour = F.concat(F.substring(F.col("pickup_datetime").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    return (
+        trips.groupBy(hour.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"))
+        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "trips", "avg_fare")
+        .orderBy("window_start")
     )
-    return latest.select(
-        "window_start",
-        F.col("r.window_end").alias("window_end"),
-        F.col("r.trips").cast("bigint").alias("trips"),
-        (F.col("r.fare_sum") / F.col("r.trips")).alias("avg_fare"),
-    ).orderBy("window_start")

@@ -1,9 +1,8 @@
 """Incremental preprocessing of a growing raw trip export.
 
-Row filters run statelessly. The de-duplication is a streaming aggregation
-keyed by the seven value columns that keeps the smallest row number seen; in
-update mode every batch emits the keys it touched. ``foreachBatch`` adds the
-features to those rows and writes them as the batch's segment. The processed
+The stream keeps no state. Each micro-batch is filtered, its copies are
+collapsed onto the smallest row number, the features are added, and the rows
+are written as the batch's segment. The processed
 table is the segments compacted to one row per value key with the smallest
 trip_id, so a copy arriving later never adds a row, and an earlier row number
 arriving later replaces the trip's id.
@@ -20,7 +19,7 @@ from fareflow.operators.cleaning import default_recipe, distance_step
 from fareflow.operators.features import engineer_features, trip_distance
 from fareflow.plans.preprocessing import PROCESSED_COLUMNS
 from fareflow.sources.trips import RAW_TRIP_SCHEMA, ingest_raw_trips
-from fareflow.streaming.segments import read_segments, stream_source, use_rocksdb_state, write_segment
+from fareflow.streaming.segments import read_segments, stream_source, write_segment
 
 _UPDATE_SCHEMA = (
     "trip_id bigint, fare_amount double, pickup_datetime_text string, pickup_longitude double, "
@@ -49,12 +48,11 @@ def start_preprocess_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the incremental preprocessing query; its segments go to ``out_dir``."""
-    use_rocksdb_state(spark)
     raw = ingest_raw_trips(stream_source(spark, source, RAW_TRIP_SCHEMA, base_path, max_files))
-    smallest = valid_rows(raw).groupBy(*VALUE_COLUMNS).agg(F.min("row_no").alias("trip_id"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("pickup_datetime_text", F.col("pickup_datetime"))
+        smallest = valid_rows(batch).groupBy(*VALUE_COLUMNS).agg(F.min("row_no").alias("trip_id"))
+        rows = smallest.withColumn("pickup_datetime_text", F.col("pickup_datetime"))
         feats = engineer_features(rows)
         write_segment(
             feats.select(
@@ -68,7 +66,7 @@ def start_preprocess_stream(
         )
 
     writer = (
-        smallest.writeStream.outputMode("update")
+        raw.writeStream
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
