@@ -115,9 +115,13 @@ def fit_scaler(train: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> Sc
 
     Two small aggregation passes: the means, then the mean squared deviation
     from them, which is numerically stable for columns whose spread is tiny
-    next to their level (coordinates, years).
+    next to their level (coordinates, years). A column whose smallest value is
+    its largest has scale 1: its rounded mean must not pass for a spread.
     """
-    row = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    row = train.agg(
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[(F.min(c) == F.max(c)).alias(f"same{i}") for i, c in enumerate(columns)],
+    ).first()
     means = tuple(float(row[f"m{i}"] or 0.0) for i in range(len(columns)))
     dev = train.agg(
         *[
@@ -128,7 +132,7 @@ def fit_scaler(train: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> Sc
     scales = []
     for i in range(len(columns)):
         v = float(dev[f"v{i}"] or 0.0)
-        scales.append(v**0.5 if v > 0 else 1.0)
+        scales.append(v**0.5 if v > 0 and not row[f"same{i}"] else 1.0)
     return Scaler(tuple(columns), means, tuple(scales))
 
 

@@ -9,6 +9,7 @@ sizes, metrics) and a run registry that is only ever appended to.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -131,7 +132,8 @@ def linear_terms_model(
 
 
 def _slug(name: str) -> str:
-    return re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_") or "model"
+    """A folder name that no other model name has: all but a-z and 0-9 becomes ``_<code>_``."""
+    return "model-" + re.sub(r"[^a-z0-9]", lambda m: f"_{ord(m[0]):x}_", name)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -157,7 +159,10 @@ def read_metadata(spark: SparkSession, store_dir: str, name: str) -> dict:
     path = f"{store_dir}/{_slug(name)}/metadata"
     if not _exists(spark, path):
         raise ModelNotFoundError(name, store_dir)
-    return spark.read.parquet(path).first().asDict()
+    found = spark.read.parquet(path).first().asDict()
+    if found["model_name"] != name:
+        raise ModelNotFoundError(name, store_dir)
+    return found
 
 
 def load_model(spark: SparkSession, store_dir: str, name: str) -> FareModel:
@@ -189,7 +194,10 @@ def record_run(
     status: str,
     metrics: dict,
 ) -> int:
-    """Append one run to the registry with the next run id; return that id."""
+    """Append one run to the registry with the next run id; return that id.
+
+    Each run has a folder of its own, so jobs that record at once keep both runs.
+    """
     existing = [base_runs] if base_runs is not None else []
     if _exists(spark, registry_dir):
         existing.append(spark.read.schema(RUN_SCHEMA).parquet(registry_dir))
@@ -203,5 +211,5 @@ def record_run(
     row.update(run_id=run_id, model_name=model_name, status=status)
     spark.createDataFrame([row], RUN_SCHEMA).withColumn("trained_at", F.current_timestamp()).write.mode(
         "overwrite"
-    ).parquet(f"{registry_dir}/segment={run_id}")
+    ).parquet(f"{registry_dir}/segment={run_id}-{uuid.uuid4().hex[:12]}")
     return run_id

@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -165,14 +167,16 @@ def grid_search(
 def importances(model, columns: Sequence[str] = FEATURE_COLUMNS) -> list[tuple[str, float]]:
     """Feature importances (share of total squared-error reduction), in feature order.
 
-    For a boosting ensemble (a list of trees) the trees' normalised
-    importances are averaged.
+    The trees of a boosting ensemble (a list) count by the error that they take
+    away, so late trees that hardly help hardly weigh.
     """
     if isinstance(model, list):
-        vecs = [t.featureImportances.toArray() for t in model]
-        vec = sum(vecs) / len(vecs)
-        total = float(vec.sum())
-        vec = vec / total if total > 0 else vec
+        sc = SparkContext._active_spark_context
+        kinds = sc._jvm.org.apache.spark.ml.regression
+        trees, weights = sc._gateway.new_array(kinds.DecisionTreeRegressionModel, len(model)), sc._gateway.new_array(sc._jvm.double, len(model))
+        for i, tree in enumerate(model):
+            trees[i], weights[i] = tree._java_obj, 1.0
+        vec = np.array(list(kinds.GBTRegressionModel("boosted", trees, weights).featureImportances().toArray()))
     else:
         vec = model.featureImportances.toArray()
     return [(c, float(v)) for c, v in zip(columns, vec)]

@@ -296,7 +296,8 @@ def _co_moment_partials(k: int, shift):
     For shifted values x (NaN where missing) and presence mask m it emits,
     as (matrix, index, value) rows, N = m'm, S = x0'm, Q = (x0^2)'m and
     P = x0'x0, where x0 is x with missing values set to 0; so every entry
-    only sums rows where both columns of the pair are present.
+    only sums rows where both columns of the pair are present. The last two
+    matrices hold the smallest and largest x over those rows.
     """
 
     def fn(batches):
@@ -306,7 +307,13 @@ def _co_moment_partials(k: int, shift):
             x = pdf.to_numpy(dtype=float) - shift
             m = (~np.isnan(x)).astype(float)
             x0 = np.where(m > 0, x, 0.0)
-            mats = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)
+            low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+            for j in range(k):
+                rows = x[m[:, j] > 0]
+                if len(rows):
+                    low[:, j] = np.fmin.reduce(rows, axis=0, initial=np.inf)
+                    high[:, j] = np.fmax.reduce(rows, axis=0, initial=-np.inf)
+            mats = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0, low, high)
             for which, mat in enumerate(mats):
                 yield pd.DataFrame(
                     {"mat": which, "idx": np.arange(k * k), "v": mat.reshape(-1)}
@@ -338,13 +345,14 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums = (
         values.mapInPandas(_co_moment_partials(k, shift), "mat int, idx long, v double")
         .groupBy("mat", "idx")
-        .agg(F.sum("v").alias("v"))
+        .agg(F.when(F.col("mat") == 4, F.min("v")).when(F.col("mat") == 5, F.max("v")).otherwise(F.sum("v")).alias("v"))
         .collect()
     )
-    mats = np.zeros((4, k * k))
+    mats = np.zeros((6, k * k))
     for r in sums:
         mats[r["mat"], r["idx"]] = r["v"]
     n, sx, qx, p = (mats[i].reshape(k, k) for i in range(4))
+    varies = (mats[4] < mats[5]).reshape(k, k)
     rows = []
     for i in range(k):
         for j in range(k):
@@ -353,7 +361,7 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             syy = nij * qx[j, i] - sx[j, i] ** 2
             sxy = nij * p[i, j] - sx[i, j] * sx[j, i]
             r = None
-            if nij >= 2 and sxx > 0 and syy > 0:
+            if nij >= 2 and varies[i, j] and varies[j, i] and sxx > 0 and syy > 0:
                 r = 1.0 if i == j else float(sxy / np.sqrt(sxx * syy))
             rows.append((cols[i], cols[j], r))
     return spark.createDataFrame(rows, schema)
