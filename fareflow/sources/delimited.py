@@ -8,10 +8,12 @@ from pyspark.sql import types as T
 
 
 def _timestamp_text(c):
-    """Wall-clock text: seconds always, a six-digit fraction only when non-zero."""
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(c, "SSSSSS")
-    return F.when(frac == F.lit("000000"), whole).otherwise(F.concat(whole, F.lit("."), frac))
+    """Wall-clock text: seconds always, a fraction only when non-zero.
+
+    A plain cast: formatting would pass a wall-clock time through the session's
+    zone, which moves those that its daylight saving skips.
+    """
+    return c.cast("string")
 
 
 def write_delimited(df: DataFrame, path: str) -> None:

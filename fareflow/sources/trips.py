@@ -8,7 +8,7 @@ greater than everything).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,12 @@ RAW_TRIP_SCHEMA = T.StructType(
 # in Spark's CSV reader and `Unnamed: 0` in pandas exports.
 COLUMN_ALIASES = {"row_no": ("_c0", "Unnamed: 0")}
 
+# Spellings of a missing value in text exports, matched exactly.
+MISSING_TEXT = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType)
 
@@ -82,6 +88,16 @@ def conform(df: DataFrame, schema: T.StructType, aliases: dict | None = None) ->
     return df.select(*exprs)
 
 
+def _typed(name: str, kind: T.DataType) -> Column:
+    """A text column as ``kind``, with missing values null and an error for unreadable ones."""
+    c = F.col(f"`{name}`")
+    known = F.when(~c.isin(*MISSING_TEXT), c)
+    if isinstance(kind, T.StringType):
+        return known.alias(name)
+    bad = F.raise_error(F.concat(F.lit(f"column {name!r} holds text that is no {kind.simpleString()}: "), known))
+    return F.when(known.isNull(), None).otherwise(F.coalesce(known.try_cast(kind), bad.cast(kind))).alias(name)
+
+
 def ingest_raw_trips(df: DataFrame) -> DataFrame:
     """Conform an already-loaded raw trip DataFrame to ``RAW_TRIP_SCHEMA``."""
     return conform(df, RAW_TRIP_SCHEMA, COLUMN_ALIASES)
@@ -92,30 +108,13 @@ def read_raw_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
     Parquet carries its own types in the footers, which are checked against the
     stated schema. CSV columns are matched by header name and read with the
-    stated types (no inference); a value that does not parse as its type fails
-    the read.
+    stated types (no inference). Every spelling in ``MISSING_TEXT`` reads as null;
+    any other text in a number column fails the read, naming the column.
     """
     if fmt == "parquet":
         return ingest_raw_trips(spark.read.parquet(path))
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        fields = []
-        for name in header:
-            wanted = next(
-                (
-                    f
-                    for f in RAW_TRIP_SCHEMA.fields
-                    if name == f.name or name in COLUMN_ALIASES.get(f.name, ())
-                ),
-                None,
-            )
-            fields.append(T.StructField(name, wanted.dataType if wanted else T.StringType()))
-        raw = (
-            spark.read.option("header", True)
-            .option("mode", "FAILFAST")
-            .option("nanValue", "NaN")
-            .schema(T.StructType(fields))
-            .csv(path)
-        )
-        return ingest_raw_trips(raw)
+        text = spark.read.options(header=True, multiLine=True, quote='"', escape='"', nullValue="", emptyValue="").csv(path)
+        wanted = {n: f.dataType for f in RAW_TRIP_SCHEMA.fields for n in (f.name, *COLUMN_ALIASES.get(f.name, ()))}
+        return ingest_raw_trips(text.select(*[_typed(n, wanted.get(n, T.StringType())) for n in text.columns]))
     raise ValueError(f"unsupported format {fmt!r}")
