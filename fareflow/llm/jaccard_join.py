@@ -9,9 +9,13 @@ shingles that fall into it. Sets that are similar enough share at least one
 signature, for certain, and unrelated ones practically never do.
 
 Documents with a shared signature are then compared exactly. Equal sets are
-one node from the start. In each bucket the members are first compared with
-one pivot; only buckets whose members are still in different components after
-that are compared pair by pair across components. A group of a thousand near
+one node from the start. Each bucket has a pivot, the member that shares most
+buckets with others (the text that the others were made from), and every member
+is compared with it. Two members that may link although the pivot doesn't join
+them must differ from the pivot in the same shingles: were x not similar to the
+pivot and b had few of x's differences, x and b would be further apart than x
+and the pivot. So only members that share one of the first few differences, in
+an order common to all, are compared with each other. A group of a thousand near
 copies thus costs about a thousand comparisons, and no link is lost.
 """
 
@@ -32,7 +36,6 @@ from fareflow.operators.joins import broadcast_if_small
 
 # Random odd 64-bit numbers: one for each word of a shingle (as many as the longest shingle).
 WORD_FACTORS = mix64(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-PIVOT_ROUNDS = 2
 # Ids of texts to compare are broadcast up to this many (16 bytes each), else joined by a shuffle.
 MOST_BROADCAST_IDS = 1_000_000
 
@@ -133,15 +136,44 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of set fingerprints whose sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of set fingerprints with both sets and whether they are similar enough."""
     x, y = (sets.select(F.col("print").alias(n), F.col("shingles").alias(f"{n}_set")) for n in "ab")
-    small, large = F.least(F.size("a_set"), F.size("b_set")), F.greatest(F.size("a_set"), F.size("b_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
-    return (
-        pairs.join(x, "a").join(y, "b").where(100 * small >= percent * large)
-        .where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
-    )
+    return pairs.join(x, "a").join(y, "b").withColumn("linked", 100 * both >= percent * (F.size("a_set") + F.size("b_set") - both))
+
+
+def _against_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare each text a with its pivot b, and keep the first of its differences.
+
+    Differences are listed in one order for all: shingles that the pivot lacks
+    come first, being the rarer ones. ``most`` is how many shingles may differ
+    between a and any text it links with. Such a text shares ``n_diffs - most``
+    of the differences at least, and over ``percent / 2`` percent of them if
+    only a is similar to the pivot, so later differences can't be the first
+    that both have.
+    """
+    diffs = F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set"))
+    met = _compared(pairs, sets, percent).select("a", "b", "linked", F.floor(F.size("a_set") * (100 - percent) / percent).cast("int").alias("most"), diffs.alias("diffs"))
+    n = F.size("diffs")
+    shared = F.greatest(F.lit(1), n - F.col("most"), F.when(F.col("linked"), F.floor(n * percent / 200).cast("int") + 1))
+    return met.select("a", "b", "linked", "most", n.alias("n_diffs"), F.slice("diffs", F.lit(1), F.greatest(n - shared + 1, F.lit(0))).alias("diffs"))
+
+
+def _beside_pivots(met: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts in different components that may link, from their differences to a common pivot."""
+    known = met.join(labels.withColumnRenamed("print", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    rows = known.select(F.col("b").alias("pivot"), F.col("a").alias("print"), "linked", "component", "most", "n_diffs", F.posexplode("diffs").alias("at", "diff"))
+    rows = stored(rows, "differences")
+    x, y = rows.where("not linked").alias("x"), rows.alias("y")
+    # Shared differences that the two sizes ask for, and those that may follow from here on.
+    shared = F.greatest((F.col("x.n_diffs") + F.col("y.n_diffs") - F.least("x.most", "y.most")) / 2, F.col("y.n_diffs") * percent / 200)
+    left = F.least(F.col("x.n_diffs") - F.col("x.at"), F.col("y.n_diffs") - F.col("y.at"))
+    may_link = (F.col("x.component") != F.col("y.component")) & (F.col("y.linked") | (F.col("x.print") < F.col("y.print"))) & (left >= shared)
+    same = (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.diff") == F.col("y.diff"))
+    pairs = stored(x.join(y, same & may_link).select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).distinct(), "pairs")
+    discard(rows)
+    return pairs
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
@@ -169,29 +201,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = broadcast_if_small(stored(wanted, "compared"), MOST_BROADCAST_IDS)
     sets = stored(given.join(wanted, "doc_id").mapInArrow(partial(_sets, width=width), "print long, shingles array<long>").dropDuplicates(["print"]), "sets")
 
-    links = labels = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if labels is None:
-            mixed = buckets.withColumn("component", F.col("print"))
-        else:  # A bucket whose members have come together needs no further look.
-            now = buckets.select("signature", "print").join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
-            now = now.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
-            mixed = stored(now.where("low <> high").select("signature", "print", "component"), "buckets")
-            discard(buckets)
-            buckets = mixed
-        if turn < PIVOT_ROUNDS:
-            # Another pivot each time; every member is compared with the pivot it shares most buckets with.
-            order = F.struct(F.xxhash64("print", F.lit(turn)).alias("h"), F.col("print").alias("pivot"), F.col("component").alias("its"))
-            near = mixed.withColumn("p", F.min(order).over(bucket)).where("component <> p.its")
-            near = near.groupBy("print", F.col("p.pivot").alias("pivot")).count()
-            pairs = near.groupBy(F.col("print").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-        else:
-            other = mixed.select("signature", F.col("print").alias("b"), F.col("component").alias("its"))
-            pairs = mixed.join(other, "signature").where("component < its").select(F.col("print").alias("a"), "b").distinct()
-        found = stored(_verified(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        labels = connected_components(links).withColumnRenamed("node", "print")
-    discard(sets, buckets)
+    reach = buckets.withColumn("others", F.count(F.lit(1)).over(bucket)).groupBy("print").agg(F.sum("others").alias("reach"))
+    pivots = buckets.join(reach, "print").withColumn("pivot", F.max(F.struct("reach", "print")).over(bucket)["print"])
+    pairs = stored(pivots.where("print <> pivot").select(F.col("print").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
+    discard(buckets)
+    met = stored(_against_pivots(pairs, sets, percent), "met")
+    links = met.where("linked").select("a", "b")
+    labels = connected_components(links).withColumnRenamed("node", "print")
+    beside = _beside_pivots(met, labels, percent)
+    more = stored(_compared(beside, sets, percent).where("linked").select("a", "b"), "links")
+    labels = connected_components(links.union(more)).withColumnRenamed("node", "print")
+    discard(sets, pairs, beside, met)
     smallest = prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
     smallest = smallest.join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
     groups = smallest.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("copies").alias("n_docs")).where("n_docs > 1")
