@@ -60,19 +60,41 @@ def test_bad_host_takes_its_documents_along(spark):
     assert judged.where("source <> 'bad' and not kept").count() == 0
 
 
-def test_similar_groups(docs, rows, nothing):
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs).collect()}
-    sets = {i: {tuple(w[j : j + 4]) for j in range(max(1, len(w) - 3))} if (w := (t or "").lower().encode().split()) else set() for i, t, *_ in rows}
+def groups_by_brute_force(texts):
+    sets = {i: {tuple(w[j : j + 4]) for j in range(max(1, len(w) - 3))} if (w := (t or "").lower().encode().split()) else set() for i, t in texts}
     label = {i: i for i in sets}
     for i in sets:
         for j in range(i):
             if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
                 a, b = sorted((label[i], label[j]))
                 label = {k: a if v == b else v for k, v in label.items()}
-    assert got == {i: (len(s), label[i]) for i, s in sets.items()}
+    return {i: (len(s), label[i]) for i, s in sets.items()}
+
+
+def test_similar_groups(docs, rows, nothing):
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs).collect()}
+    assert got == groups_by_brute_force([r[:2] for r in rows])
     assert jaccard_join.similar_groups(nothing).count() == 0
 
 
+def test_similar_groups_among_copies_of_copies(spark):
+    """Texts made from one another with more and more changes, many of them just short of a link."""
+    rng = random.Random(5)
+    made = [words(rng, 120)]
+    for _ in range(260):
+        text = list(made[0] if rng.random() < 0.6 else rng.choice(made))
+        for _ in range(rng.randrange(1, 7)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(2)] = words(rng, rng.randrange(2))
+        made.append(text)
+    rng.shuffle(made)
+    texts = [(i, " ".join(t)) for i, t in enumerate(made)]
+    expected = groups_by_brute_force(texts)
+    assert 3 < len({c for _, c in expected.values()}) < len(texts) - 50
+    got = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == expected
+
+
 def test_signatures_meet_for_every_similar_pair():
     rng = random.Random(1)
     for n in (7, 12, 30, 90, 400):
