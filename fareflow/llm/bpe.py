@@ -25,9 +25,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Most entries of a task's memory of encoded words and chunks; when full, it starts anew.
 MOST_WORDS = 1_000_000
 MOST_CHUNKS = 30_000
+RUN_WORDS = 2000  # new words that are encoded as one text
 CHUNK_BITS = 11  # chunks of about 2 KB
 _ROLL = 16
 _UNIT = re.compile(r"[ \n\t]*[^ \n\t]+|[ \n\t]+")
+_SPACED_WORD = re.compile(r" [^ \n\t]")
 _OTHER_SPACE = re.compile(r"[^\S \n\t]")
 
 
@@ -56,6 +58,10 @@ class Encoder:
         split = parts.get("pre_tokenizer") or {}
         added = [t["content"] for t in parts.get("added_tokens", ())]
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer") and not any(re.search(r"\s", t) for t in added)
+        vocab = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write a space as Ġ.
+        self.opens_word = np.zeros(max(vocab.values(), default=0) + 1, bool)
+        self.opens_word[[i for token, i in vocab.items() if token.startswith("Ġ")]] = True
         self.ids: dict[str, bytes] = {}
         self.chunks: dict[bytes, np.ndarray] = {}
 
@@ -68,17 +74,37 @@ class Encoder:
             cls._made[key] = cls(spec)
         return cls._made[key]
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new pieces.
+
+        Words after a single space are encoded many at a time, as one text, whose ids
+        are cut where a token opens with a space. If that gives another number of
+        words, they are encoded one by one.
+        """
+        spaced, single = [], []
+        for piece in new:
+            (spaced if self.by_word and _SPACED_WORD.match(piece) else single).append(piece)
+        for start in range(0, len(spaced), RUN_WORDS):
+            run = spaced[start : start + RUN_WORDS]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(run)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = (np.flatnonzero(self.opens_word[ids]) * ids.itemsize).tolist()
+            if len(cuts) != len(run):
+                single += run
+                continue
+            packed = ids.tobytes()
+            self.ids.update(zip(run, map(packed.__getitem__, map(slice, cuts, [*cuts[1:], len(packed)])), strict=True))
+        for start in range(0, len(single), 20_000):
+            part = single[start : start + 20_000]
+            for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.ids[piece] = array("I", e.ids).tobytes()
+
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers."""
         if len(self.ids) > MOST_WORDS:
             self.ids.clear()
         units = [_UNIT.findall(t) if self.by_word and not _OTHER_SPACE.search(t) else [t] if t else [] for t in texts]
-        new = list(set().union(*units).difference(self.ids))
         known = self.ids
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            for u, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[u] = array("I", e.ids).tobytes()
+        self._learn(set().union(*units).difference(known))
         return [np.frombuffer(b"".join(map(known.__getitem__, x)), "<u4") for x in units]
 
 
