@@ -18,6 +18,7 @@ from fareflow.config import COORDINATE_COLUMNS, DISTANCE_MAX_KM
 from fareflow.operators.cleaning import default_recipe, distance_step
 from fareflow.operators.cleaning import definitely as cleaning_definitely
 from fareflow.operators.features import trip_distance
+from fareflow.operators.quantiles import counted_values, quantiles
 from fareflow.operators.summaries import NUMERIC_TYPES, numeric_columns
 
 DESCRIBE_DEFAULT = ("fare_amount", "passenger_count", *COORDINATE_COLUMNS)
@@ -208,9 +209,8 @@ def describe_columns(
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column; missing left out.
 
-    Quartiles interpolate linearly between closest ranks when exact. The exact
-    mode runs ``percentile`` over (column, value, count) rows, so its buffer
-    grows with distinct values rather than rows; ``approx=True`` uses
+    Quartiles interpolate linearly between closest ranks when exact; the values
+    of a column are then spread over many tasks. ``approx=True`` uses
     ``percentile_approx`` with rank error about 1/accuracy, and keeps every
     other statistic exact.
     """
@@ -276,12 +276,7 @@ def _quartiles_by_pos(present: DataFrame, approx: bool, accuracy: int) -> DataFr
     """Quartiles per ``pos`` of non-missing (pos, v) rows, exact or approximate."""
     if approx:
         return present.groupBy("pos").agg(F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"))
-    return (
-        present.groupBy("pos", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy("pos")
-        .agg(F.expr("percentile(v, array(0.25, 0.5, 0.75), c)").alias("q"))
-    )
+    return quantiles(counted_values(present, "pos", "v"), "pos", "v")
 
 
 def _quartiles(df: DataFrame, names: Sequence[str], approx: bool, accuracy: int) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.functions.hashing import hash_fraction_below
+from fareflow.operators.joins import broadcast_if_small
+from fareflow.operators.quantiles import counted_values, quantiles
 
 NUMERIC_TYPES = (
     T.ByteType,
@@ -148,14 +150,11 @@ def box_stats(
 ) -> DataFrame:
     """Box-plot numbers per group: n, quartiles, IQR, whiskers, outlier count.
 
-    Exact quartiles interpolate linearly between closest ranks. They are
-    computed by ``percentile`` over (group, value, count) rows, so the
-    aggregation buffer holds distinct values, not rows, and exact copies are
-    merged map-side. ``approx=True`` uses ``percentile_approx`` (rank error
-    about 1/accuracy) for unbounded value domains. Whiskers are the extreme
-    values within 1.5 IQR of the box, never inside it; they need the quartiles,
-    so a second pass joins the per-group statistics back (one row per group,
-    which adaptive execution broadcasts) and also counts the outliers.
+    Exact quartiles interpolate linearly between closest ranks. Rows are reduced
+    to counted (group, value) pairs, which give quartiles, whiskers and outliers
+    alike. ``approx=True`` uses ``percentile_approx`` (rank error about
+    1/accuracy) and reads the rows themselves twice. Whiskers are the extreme
+    values within 1.5 IQR of the box, never inside it.
     """
     vals = df.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v")
@@ -165,16 +164,10 @@ def box_stats(
             F.count(F.lit(1)).alias("n"),
             F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"),
         )
+        vals = vals.withColumn("copies", F.lit(1))
     else:
-        q = (
-            vals.groupBy("g", "v")
-            .agg(F.count(F.lit(1)).alias("c"))
-            .groupBy("g")
-            .agg(
-                F.sum("c").alias("n"),
-                F.expr("percentile(v, array(0.25, 0.5, 0.75), c)").alias("q"),
-            )
-        )
+        vals = counted_values(vals, "g", "v")
+        q = quantiles(vals, "g", "v")
     stats = q.select(
         "g",
         F.col("n").cast("bigint").alias("n"),
@@ -189,12 +182,12 @@ def box_stats(
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")
     tails = (
-        vals.join(stats.select("g", "q1", "q3", "iqr"), "g")
+        vals.join(broadcast_if_small(stats.select("g", "q1", "q3", "iqr")), "g")
         .groupBy("g")
         .agg(
             F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("lo_in"),
             F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("hi_in"),
-            F.count_if((F.col("v") < low_fence) | (F.col("v") > high_fence)).alias("outliers"),
+            F.sum(F.when((F.col("v") < low_fence) | (F.col("v") > high_fence), F.col("copies")).otherwise(0)).alias("outliers"),
         )
     )
     return (
