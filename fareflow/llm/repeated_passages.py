@@ -5,10 +5,11 @@ that start at content-selected positions are kept: in every run of ``WINDOW``
 neighbouring positions, the one whose next ``SEED_WORDS`` words have the
 smallest hash (a minimiser), and one a few words before it. Any passage of
 ``MIN_WORDS`` words holds at least one such position with ``KEY_WORDS`` words
-after it, and every copy of it holds the same one. The kept suffixes
-are sorted over the whole cluster, neighbours with equal beginnings are matched, and
-matches are extended word by word to the left and right. A seed shared by a
-third of all documents is spread over many sorted partitions like any other.
+after it, and every copy of it holds the same one. Suffixes that begin alike in
+several documents show where repeats may be. Every run of ``MIN_WORDS`` words
+around them is then looked up among all others by its hash, so a passage is found
+however many documents share its seed, and each run costs one row, not one per
+pair of documents.
 """
 
 from __future__ import annotations
@@ -19,11 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import discard, list_column, mix64, stored, text_slices
+from fareflow.llm.common import discard, mix64, stored, text_slices
 from fareflow.llm.jaccard_join import WORD_FACTORS
 from fareflow.operators.joins import broadcast_if_small
 
@@ -32,8 +32,6 @@ SEED_WORDS = 26
 WINDOW = MIN_WORDS - SEED_WORDS + 1
 # A passage goes on for this long from its seed, or from half the rest before the seed.
 KEY_WORDS = SEED_WORDS + (MIN_WORDS - SEED_WORDS) // 2
-# Suffixes are compared with those of the first document that has their seed and of this many before it.
-COMPARED = 2
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -77,149 +75,66 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match sorted suffixes with those just before them and with the first of their seed.
-
-    Also yields the first and last suffix of the partition (``edge`` 0 and 1),
-    so that neighbours on either side of a partition's border can be matched.
-    """
-    part = TaskContext.get().partitionId()
-    names = ["edge", "part", "seed", "doc_id", "position", "other_id", "other_position"]
-
-    def rows(edge, seed, doc, at, other, other_at):
-        n = len(seed)
-        return pa.record_batch([pa.array(np.full(n, edge, np.int32)), pa.array(np.full(n, part, np.int32)), *map(pa.array, (seed, doc, at, other, other_at))], names)
-
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        seed, doc, at = (batch.column(c).to_numpy() for c in ("seed", "doc_id", "position"))
-        if last is None:
-            yield rows(0, seed[:1], doc[:1], at[:1], doc[:1], at[:1])
-            fresh = 0
-        else:  # in front: the first suffix of the running seed, and the last ones before this batch
-            seed, doc, at = (np.concatenate([p, x]) for p, x in zip(last, (seed, doc, at), strict=True))
-            fresh = len(last[0])
-        here = np.arange(len(seed))
-        new = np.concatenate([[True], seed[1:] != seed[:-1]])
-        start = np.maximum.accumulate(np.where(new, here, 0))
-        own = np.maximum.accumulate(np.where(new | np.concatenate([[True], doc[1:] != doc[:-1]]), here, 0))
-        # The n-th suffix of a document is compared with the n-th of the other, as a copy has it.
-        turn, after, left = here - own, own, here >= fresh
-        for _ in range(COMPARED):
-            left &= after > start
-            before = own[np.maximum(after - 1, 0)]
-            i = np.flatnonzero(left)
-            j = np.minimum(before + turn, after - 1)[i]
-            yield rows(-1, seed[i], doc[i], at[i], doc[j], at[j])
-            after = before
-        i = np.flatnonzero(left & (after > start))
-        j = start[i] + turn[i]
-        j = np.where((j < own[i]) & (own[np.minimum(j, len(own) - 1)] == start[i]), j, start[i])
-        yield rows(-1, seed[i], doc[i], at[i], doc[j], at[j])
-        back = own[-1]
-        for _ in range(COMPARED - 1):
-            back = max(own[max(back - 1, 0)], start[-1])
-        carry = np.unique(np.concatenate([start[-1:], np.arange(back, len(seed))]))
-        last = tuple(x[carry] for x in (seed, doc, at))
-    if last is not None:
-        end = [x[-1:] for x in last]
-        yield rows(1, *end, *end[1:])
-
-
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each wanted range of each document: the word hashes before it (nearest first) and after it."""
-    for batch in text_slices(batches, "text"):
-        ids, starts, stops, before, after = [], [], [], [], []
-        for doc, text, ranges in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-            h = word_hashes(text).view(np.int64)
-            for r in ranges:
-                ids.append(doc)
-                starts.append(r["start"])
-                stops.append(r["stop"])
-                before.append(h[max(0, r["start"] - WINDOW) : r["start"]][::-1])
-                after.append(h[r["stop"] : r["stop"] + WINDOW])
-        yield pa.record_batch(
-            [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), list_column(before, pa.int64()), list_column(after, pa.int64())],
-            ["doc_id", "start", "stop", "before", "after"],
-        )
-
-
-def _agreeing(x: str, y: str):
-    """Number of leading elements in which two array columns agree."""
-    same = F.zip_with(x, y, lambda p, q: F.coalesce(p == q, F.lit(False)))
-    at = F.array_position(same, F.lit(False))
-    return F.when(at == 0, F.size(same)).otherwise(at - 1).cast("int")
-
-
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and first word of every run of ``MIN_WORDS`` words that holds one of the document's ``positions``."""
+    before = np.arange(KEY_WORDS - MIN_WORDS, 1)
+    with np.errstate(over="ignore"):
+        for batch in text_slices(batches, "text"):
+            runs, starts = [], []
+            for text, at in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("positions"), strict=True):
+                hashes = word_hashes(text)
+                start = np.unique(at.values.to_numpy()[:, None] + before)
+                start = start[(start >= 0) & (start + MIN_WORDS <= len(hashes))]
+                run = np.zeros(len(start), np.uint64)
+                for j in range(MIN_WORDS):
+                    run += hashes[start + j] * WORD_FACTORS[j]
+                runs.append(mix64(run))
+                starts.append(start)
+            names = [c for c in batch.schema.names if c not in ("text", "positions")]
+            ids = [np.repeat(batch.column(c).to_numpy(), [len(x) for x in starts]) for c in names]
+            yield pa.record_batch([pa.array(np.concatenate(runs).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int32)), *map(pa.array, ids)], ["run", "start", *names])
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """Maximal passages of at least ``MIN_WORDS`` words that also stand in another document.
 
     One row per passage and document: doc_id, start (position of its first word,
     from 0), n_words, ``repeats_earlier`` (a document with a smaller id has it
-    too; the others hold the copy to keep) and ``other_id``, the smallest id
-    that it was matched with. Overlapping passages of a document are joined.
+    too; the others hold the copy to keep) and ``other_id``, the smallest id of
+    another document that has some of it. Overlapping passages of a document are joined.
     Texts that are null or shorter, rows without an id, and repeats inside one
-    document give nothing. Rows that repeat an id must repeat the text.
+    document give nothing. If rows repeat an id with another text, ``row_col`` must
+    name a unique column of longs; passages are then given per row, with it as ``row``.
     """
-    given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    suffixes = stored(given.mapInArrow(_suffixes, "seed long, doc_id long, position int"), "suffixes")
-    order = ["seed", "doc_id", "position"]
-    matched = stored(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_neighbours, "edge int, part int, seed long, doc_id long, position int, other_id long, other_position int"),
-        "neighbours",
-    )
-    discard(suffixes)
-    # Two rows per partition: small enough for one ordered window.
-    border = Window.orderBy("part", "edge")
-    across = (
-        matched.where("edge >= 0")
-        .select("edge", "seed", "doc_id", "position", *[F.lag(c).over(border).alias(f"last_{c}") for c in order])
-        .where("edge = 0 and seed = last_seed and doc_id <> last_doc_id")
-        .select("doc_id", "position", F.col("last_doc_id").alias("other_id"), F.col("last_position").alias("other_position"))
-    )
-    pairs = matched.where("edge < 0").select("doc_id", "position", "other_id", "other_position").union(across)
-
-    # Seeds on one diagonal of a pair of documents that touch or overlap are one match.
-    line = Window.partitionBy("doc_id", "other_id", "offset").orderBy("position")
-    runs = (
-        pairs.withColumn("offset", F.col("other_position") - F.col("position"))
-        .withColumn("starts", (F.col("position") - F.lag("position", 1, -KEY_WORDS - 1).over(line) > KEY_WORDS).cast("int"))
-        .withColumn("run", F.sum("starts").over(line))
-        .groupBy("doc_id", "other_id", "offset", "run")
-        .agg(F.min("position").alias("start"), (F.max("position") + KEY_WORDS).alias("stop"))
-        .select("doc_id", "start", "stop", "other_id", (F.col("start") + F.col("offset")).alias("other_start"), (F.col("stop") + F.col("offset")).alias("other_stop"))
-    )
-    runs = stored(runs, "runs")
-    discard(matched)
-    wanted = runs.select("doc_id", "start", "stop").union(runs.select("other_id", "other_start", "other_stop")).distinct()
-    wanted = stored(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges")), "ranges")
-    around = stored(
-        given.join(broadcast_if_small(wanted), "doc_id")
-        .mapInArrow(_contexts, "doc_id long, start int, stop int, before array<long>, after array<long>")
-        .dropDuplicates(["doc_id", "start", "stop"]),
-        "contexts",
-    )
-    other = around.toDF("other_id", "other_start", "other_stop", "other_before", "other_after")
-    extended = (
-        runs.join(around, ["doc_id", "start", "stop"]).join(other, ["other_id", "other_start", "other_stop"])
-        .withColumn("left", _agreeing("before", "other_before"))
-        .withColumn("right", _agreeing("after", "other_after"))
-        .where(F.col("stop") - F.col("start") + F.col("left") + F.col("right") >= MIN_WORDS)
-    )
-    here = extended.select("doc_id", (F.col("start") - F.col("left")).alias("start"), (F.col("stop") + F.col("right")).alias("stop"), "other_id")
-    there = extended.select("other_id", (F.col("other_start") - F.col("left")).alias("start"), (F.col("other_stop") + F.col("right")).alias("stop"), "doc_id")
-    spans = here.union(there).groupBy("doc_id", "start", "stop", (F.col("other_id") < F.col("doc_id")).alias("repeats_earlier")).agg(F.min("other_id").alias("other_id"))
-    ahead = Window.partitionBy("doc_id", "repeats_earlier").orderBy("start", "stop")
-    before = ahead.rowsBetween(Window.unboundedPreceding, -1)
+    rows = [F.col(row_col).alias("row")] if row_col else []
+    row = "row" if row_col else "doc_id"
+    given = docs.select(F.col(id_col).cast("long").alias("doc_id"), *rows, F.col(text_col).alias("text")).where("doc_id is not null")
+    suffixes = stored(given.select("doc_id", "text").mapInArrow(_suffixes, "seed long, doc_id long, position int"), "suffixes")
+    several = F.min("doc_id") < F.max("doc_id")
+    shared = stored(suffixes.groupBy("seed").agg(several.alias("several")).where("several").select("seed"), "seeds")
+    places = suffixes.join(broadcast_if_small(shared), "seed").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
+    places = stored(places, "places")
+    discard(suffixes, shared)
+    runs = stored(given.join(broadcast_if_small(places), "doc_id").mapInArrow(_runs, "run long, start int, doc_id long" + ", row long" * len(rows)), "runs")
+    discard(places)
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    # Stored, so that the join can split a run that very many documents have.
+    firsts = stored(firsts.select("run", "first_id"), "firsts")
+    met = stored(runs.join(firsts, "run"), "met")
+    discard(runs, firsts)
+    later = met.where("doc_id > first_id")
+    seconds = later.groupBy("run").agg(F.min("doc_id").alias("other_id"))
+    ids = ["doc_id", "row"][: 1 + len(rows)]
+    repeats = later.select(*ids, "start", F.lit(True).alias("repeats_earlier"), F.col("first_id").alias("other_id"))
+    kept = met.where("doc_id = first_id").join(seconds, "run").select(*ids, "start", F.lit(False).alias("repeats_earlier"), "other_id")
+    ahead = Window.partitionBy(row, "repeats_earlier").orderBy("start")
     return (
-        spans.withColumn("new", F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True)).cast("int"))
+        repeats.union(kept)
+        .withColumn("new", F.coalesce(F.col("start") - F.lag("start").over(ahead) > MIN_WORDS, F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("new").over(ahead))
-        .groupBy("doc_id", "repeats_earlier", "passage")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("other_id").alias("other_id"))
-        .select("doc_id", "start", (F.col("stop") - F.col("start")).alias("n_words"), "repeats_earlier", "other_id")
+        .groupBy(*ids, "repeats_earlier", "passage")
+        .agg(F.min("start").alias("start"), (F.max("start") + MIN_WORDS).alias("stop"), F.min("other_id").alias("other_id"))
+        .select("doc_id", "start", (F.col("stop") - F.col("start")).alias("n_words"), "repeats_earlier", "other_id", *ids[1:])
     )
 
 
@@ -243,14 +158,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.schema.field("text").type) if c == "text" else batch.column(c) for c in names], names)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", row_col: str | None = None) -> DataFrame:
     """Cut every passage that an earlier document has too out of the ``text`` column.
 
     The document with the smallest id keeps the passage. Documents of which no
     word is left are dropped; all other rows and columns stay as they are.
     """
-    passages = repeated_passages(docs, id_col).where("repeats_earlier")
-    spans = stored(passages.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n_words")).alias("spans")), "spans")
-    kept = docs.join(broadcast_if_small(spans), docs[id_col] == spans["_id"], "left").drop("_id")
+    passages = repeated_passages(docs, id_col, row_col=row_col).where("repeats_earlier")
+    spans = stored(passages.groupBy(F.col("row" if row_col else "doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n_words")).alias("spans")), "spans")
+    kept = docs.join(broadcast_if_small(spans), docs[row_col or id_col] == spans["_id"], "left").drop("_id")
     touched = kept.mapInArrow(_cut, docs.schema)
     return touched.where("text is null or text rlike '[^ \\\\t-\\\\r]'")

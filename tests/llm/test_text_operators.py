@@ -125,6 +125,15 @@ def test_repeated_passages(docs, rows, nothing):
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
+def test_passage_of_two_among_many_that_share_most_of_it(spark):
+    """Made-up texts around one frame of 49 words; two far apart also share the three words after it."""
+    rng = random.Random(8)
+    frame, more = words(rng, 49), ["these", "three", "words"]
+    texts = [(i, " ".join([*words(rng, 30), f"a{i}", *frame, *(more if i in (20, 170) else [f"b{i}"]), *words(rng, 30)])) for i in range(200)]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(20, 31, 52, False, 170), (170, 31, 52, True, 20)]
+
+
 def test_mix_reaches_targets(docs, rows, nothing):
     report, pieces = mixing.mix(docs, block_words=64)
     got = report.collect()
