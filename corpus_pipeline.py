@@ -27,7 +27,7 @@ def reject_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-equal ones."""
-    groups = jaccard_join.similar_groups(docs)
+    groups = jaccard_join.similar_groups(docs, width=5, percent=80)
     others = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
