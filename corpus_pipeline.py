@@ -6,7 +6,7 @@ what the one before it has written, and all but the last return documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm import bpe, jaccard_join, mixing, quality_rules, repeated_passages
@@ -15,6 +15,11 @@ from fareflow.llm.queries import encoded_documents
 from fareflow.operators.joins import broadcast_if_small
 
 
+def row_key() -> Column:
+    """Tells rows apart that share an id or have none: by the file that a row was read from, and its place there."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def reject_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a source that fails as a whole.
 
@@ -26,21 +31,30 @@ def reject_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-equal ones."""
-    groups = jaccard_join.similar_groups(docs, width=5, percent=80)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-equal ones.
+
+    Texts are near-equal if they share four fifths of their five-word shingles.
+    Every row is judged by itself, so of a row that repeats as a whole one is kept.
+    """
+    keyed = docs.withColumn("_row", row_key())
+    groups = jaccard_join.similar_groups(keyed, "_row", width=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row").alias("place")
+    members = stored(groups.join(keyed.select("_row", order), "_row"), "members")
+    firsts = members.groupBy("component_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = stored(firsts.select("component_id", F.col("first._row").alias("first")), "firsts")
+    others = members.join(firsts, "component_id").where("_row <> first").select("_row")
+    return keyed.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
-    left = repeated_passages.remove_repeats(docs)
+    left = repeated_passages.remove_repeats(docs.withColumn("_row", row_key()), row_col="_row")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's share of words, in the order of the mixing schedule."""
-    mixed = mixing.mixed_documents(docs)
+    mixed = mixing.mixed_documents(docs.withColumn("_row", row_key()), row_col="_row")
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -108,28 +108,29 @@ def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return slots.withColumn("stop", F.least("stop", F.col("start") + left)).where("stop > start").select("slot", "source_no", "turn", "start", "stop")
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = BLOCK_WORDS, row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Choose words of all documents so that sources come near their targets.
 
     Returns two tables. The first has a row per row of ``docs``: doc_id, size (its
     words), source_size, target, and taken, the words taken from it, repeats
     counted, never over twice its size. The second lists the pieces: doc_id,
-    slot, turn, and the document's words from ``start`` up to ``stop``. Null and
+    slot, turn, the document's words from ``start`` up to ``stop``, its size, and
+    ``row``, the value of ``row_col`` (the id if not given). Null and
     blank texts have no words and give no piece; a null source is a source.
     The same documents give the same mix, however they are partitioned.
     """
     words = F.size(F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "[ \\t-\\r]+"), lambda w: w != ""))
-    sizes = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.cast("long").alias("size")), "sizes")
+    sizes = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.cast("long").alias("size"), F.xxhash64(text_col).alias("print"), F.col(row_col or id_col).alias("row")), "sizes")
     sources = stored(source_targets(sizes), "targets")
     placed = sizes.withColumnRenamed("source", "_s").join(broadcast_if_small(sources), F.col("_s").eqNullSafe(F.col("source"))).drop("_s", "source")
     placed = placed.withColumn("mixed", F.xxhash64("doc_id", F.lit("order"))).withColumn("piece", F.pmod("mixed", F.lit(PIECES)))
-    placed = stored(running_sum(placed, "source_no", "piece", ["mixed", "doc_id", "size"], F.col("size"), "at"), "line")
+    placed = stored(running_sum(placed, "source_no", "piece", ["mixed", "doc_id", "size", "print"], F.col("size"), "at"), "line")
     per_block = F.sequence(F.floor(F.col("at") / block_words), F.floor((F.col("at") + F.col("size") - 1) / block_words))
-    on_line = placed.where("size > 0").select("doc_id", "source_no", "at", "size", F.explode(per_block).alias("block"))
+    on_line = placed.where("size > 0").select("doc_id", "row", "source_no", "at", "size", F.explode(per_block).alias("block"))
     slots = schedule(sources, block_words).withColumn("block", F.floor(F.col("start") / block_words))
     pieces = stored(
         on_line.join(slots, ["source_no", "block"])
-        .select("doc_id", "source_no", "at", "slot", "turn", F.greatest(F.col("start") - F.col("at"), F.lit(0)).alias("start"), F.least(F.col("stop") - F.col("at"), "size").alias("stop"))
+        .select("doc_id", "row", "size", "source_no", "at", "slot", "turn", F.greatest(F.col("start") - F.col("at"), F.lit(0)).alias("start"), F.least(F.col("stop") - F.col("at"), "size").alias("stop"))
         .where("stop > start"),
         "pieces",
     )
@@ -138,7 +139,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     report = placed.join(taken, ["source_no", "at"], "left").select(
         "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken")
     )
-    return report, pieces.select("doc_id", "slot", "turn", "start", "stop")
+    return report, pieces.select("doc_id", "slot", "turn", "start", "stop", "size", "row")
 
 
 def keep_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -163,14 +164,15 @@ def _take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.schema.field("text").type) if c == "text" else batch.column(c) for c in names], names)
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", row_col: str | None = None) -> DataFrame:
     """The mix as documents, in the order of the schedule.
 
     A row per document and turn, with ``docs``' columns and the words taken in that
-    turn as ``text``; a document that is taken twice comes twice. Ids must be unique.
+    turn as ``text``; a document that is taken twice comes twice.
+    If ids repeat or are missing, ``row_col`` must name a column that is unique.
     """
-    report, pieces = mix(docs, id_col)
-    turns = pieces.groupBy("doc_id", "turn").agg(F.min("slot").alias("slot"), F.collect_list(F.struct("start", "stop")).alias("spans"), F.sum(F.col("stop") - F.col("start")).alias("n"))
-    turns = turns.join(report.select("doc_id", "size"), "doc_id").select(F.col("doc_id").alias("_id"), "slot", "spans", (F.col("n") == F.col("size")).alias("whole"))
-    joined = docs.join(stored(turns, "turns"), docs[id_col] == F.col("_id")).drop("_id")
+    pieces = mix(docs, id_col, row_col=row_col)[1]
+    whole = F.sum(F.col("stop") - F.col("start")) == F.max("size")
+    turns = pieces.groupBy(F.col("row").alias("_id"), "turn").agg(F.min("slot").alias("slot"), F.collect_list(F.struct("start", "stop")).alias("spans"), whole.alias("whole"))
+    joined = docs.join(stored(turns.drop("turn"), "turns"), docs[row_col or id_col] == F.col("_id")).drop("_id")
     return joined.repartitionByRange("slot", id_col).sortWithinPartitions("slot", id_col).mapInArrow(_take, docs.schema)
