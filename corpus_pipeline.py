@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fareflow.llm import bpe, jaccard_join, mixing, quality_rules, repeated_passages
 from fareflow.llm.common import stored
 from fareflow.llm.queries import encoded_documents
-from fareflow.operators.joins import broadcast_if_small
 
 
 def row_key() -> Column:
@@ -21,13 +20,8 @@ def row_key() -> Column:
 
 
 def reject_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules or come from a source that fails as a whole.
-
-    Rows that share an id go together; rows without an id can't be looked up and stay.
-    """
-    judged = quality_rules.judge_documents(docs.select("doc_id", "text", "source"), keep_text=False)
-    rejected = stored(judged.where("not kept").select("doc_id").distinct(), "rejected")
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that fail the quality rules or come from a source that fails as a whole."""
+    return quality_rules.kept_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

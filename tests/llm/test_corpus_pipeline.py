@@ -20,6 +20,12 @@ def run(stage, spark, folder, rows):
     return sorted(((r.doc_id, r.text) for r in left.collect()), key=str)
 
 
+def test_quality_judges_each_row_by_itself(spark, tmp_path):
+    rows = [(1, text(1), "a"), (1, "too short", "a"), (None, "short too", "a"), (None, text(2), "a"), (3, text(3), None)]
+    kept = [(1, text(1)), (None, text(2)), (3, text(3))]
+    assert run(pipeline.reject_by_quality, spark, tmp_path, rows) == sorted(kept, key=str)
+
+
 def test_near_copies_with_a_fifth_appended(spark, tmp_path):
     rows = [(1, text(1), "a"), (2, f"{text(1)} {text(2, 24)}", "a"), (3, text(3), "a")]
     assert run(pipeline.drop_near_copies, spark, tmp_path, rows) == [(1, text(1)), (3, text(3))]
