@@ -32,6 +32,17 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_far_and_few_vectors_find_all_neighbours_there_are(spark):
+    rng = np.random.default_rng(2)
+    near = [(i, (1 + rng.normal(size=8) / 1e6).tolist()) for i in range(2100)]
+    far = [(i, (rng.normal(size=8) * 1e3).tolist()) for i in range(3000, 3020)]
+    few = [(i, [float(i), 1.0]) for i in range(4000, 4004)]
+    df = spark.createDataFrame([*near, *far, *few], "vec_id long, embedding array<double>").coalesce(1)
+    got = nearest.nearest(df, F.col("vec_id") >= 3000).collect()
+    ranks = {q: sorted(r.rank for r in got if r.query_id == q) for q in [*range(3000, 3020), *range(4000, 4004)]}
+    assert all(x == list(range(1, 11 if q < 4000 else 4)) for q, x in ranks.items())
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = np.random.default_rng(1)
     word = lambda: "".join(rng.choice(list("abcdefgh"), 6))  # noise words, none of them seen twice
