@@ -70,6 +70,11 @@ def test_main_text_of_pages(spark):
         assert got[i] == f"Title {i}\n\nOne & two three\n\nFour <five>"
 
 
+def test_text_after_self_closed_and_custom_tags():
+    html = '<p>One <svg class="icon"/>two</p><title-bar>Three</title-bar><object-list>Four</object-list><svg><text>unseen</text></svg><p>Five</p>'
+    assert [b.text for b in html_text.blocks_of(html)] == ["One two", "Three", "Four", "Five"]
+
+
 def test_arc_to_warc_round_trip(spark, tmp_path):
     bodies = {1: b"a" * 2000, 2: b"a" * 2000, 3: "é\r\n\r\nWARC/1.1\r\n".encode() * 90, 4: b"", 5: b"a" * 2000, 6: b"b", 7: b"b"}
     files = []
