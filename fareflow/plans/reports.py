@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.history import double_click_quotes
 from fareflow.operators.joins import broadcast_if_small
 from fareflow.operators.pricing import eta_expr, in_service_area_expr
+from fareflow.operators.quantiles import counted_values, quantiles
 from fareflow.plans.preprocessing import processed_trips
 from fareflow.sources.tables import read_table
 
@@ -60,13 +61,25 @@ def travel_speeds(trips: DataFrame, ends: DataFrame) -> DataFrame:
     took = (F.unix_micros(F.to_utc_timestamp("dropoff_datetime", "UTC")) - F.unix_micros(F.to_utc_timestamp("pickup_datetime", "UTC"))) / 60e6
     timed = trips.join(ended, "trip_id").withColumn("minutes", took).where("minutes > 0")
     timed = timed.withColumn("estimate", eta_expr(F.col("dist_travel_km"), F.col("is_rush_hour")))
-    return timed.groupBy("is_weekend", "hour").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.when(F.max("is_rush_hour") == 1, RUSH_KMH).otherwise(OTHER_KMH).alias("assumed_kmh"),
-        F.median(F.col("dist_travel_km") / F.col("minutes") * 60).alias("median_kmh"),
-        F.median("minutes").alias("median_minutes"),
-        F.median("estimate").cast("double").alias("median_estimate"),
-        F.median(F.abs(F.col("estimate") - F.col("minutes"))).alias("median_abs_error"),
+    measures = {
+        "rush": F.col("is_rush_hour"),
+        "median_kmh": F.col("dist_travel_km") / F.col("minutes") * 60,
+        "median_minutes": F.col("minutes"),
+        "median_estimate": F.col("estimate"),
+        "median_abs_error": F.abs(F.col("estimate") - F.col("minutes")),
+    }
+    # A row per trip and measure, so that the trips are read once for all medians.
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), x.cast("double").alias("value")) for name, x in measures.items()]))
+    values = timed.select("is_weekend", "hour", each.alias("m")).select(F.struct("is_weekend", "hour", "m.measure").alias("of"), "m.value").where("value is not null")
+    found = quantiles(counted_values(values, "of", "value"), "of", "value", (0.5, 1.0)).select("of.*", "n", "q")
+
+    def of(measure: str, x: Column) -> Column:
+        return F.max(F.when(F.col("measure") == measure, x))
+
+    return found.groupBy("is_weekend", "hour").agg(
+        of("median_minutes", F.col("n")).alias("trips"),
+        F.when(of("rush", F.get("q", F.lit(1))) == 1, RUSH_KMH).otherwise(OTHER_KMH).alias("assumed_kmh"),
+        *[of(name, F.get("q", F.lit(0))).alias(name) for name in measures if name != "rush"],
     )
 
 

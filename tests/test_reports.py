@@ -35,6 +35,15 @@ def test_travel_speeds_leave_out_reversed_clocks(spark):
     assert (row.trips, row.assumed_kmh, row.median_kmh, row.median_minutes, row.median_estimate, row.median_abs_error) == (1, 24.0, 12.0, 60.0, 30.0, 30.0)
 
 
+def test_travel_speeds_hold_no_group_in_one_task(spark):
+    t = dt.datetime(2018, 1, 6, 12)
+    trips = spark.createDataFrame([(i, t, 1, 12, 1, float(i)) for i in range(1, 5)], "trip_id long, pickup_datetime timestamp_ntz, is_rush_hour long, hour long, is_weekend long, dist_travel_km double")
+    ends = spark.createDataFrame([(i, t + dt.timedelta(minutes=60)) for i in range(1, 5)], "row_no long, dropoff_datetime timestamp_ntz")
+    speeds = reports.travel_speeds(trips, ends)
+    assert "median(" not in speeds._jdf.queryExecution().toString()
+    assert [(r.trips, r.assumed_kmh, r.median_kmh, r.median_minutes) for r in speeds.collect()] == [(4, 14.0, 2.5, 60.0)]
+
+
 def test_constant_columns(spark):
     df = spark.createDataFrame([(-73.78163, float(i), 1.1 if i < 7 else 2.2) for i in range(8)], "a double, b double, c double").where("b < 7")
     assert fit_scaler(df, ["a"]).scales == (1.0,)
