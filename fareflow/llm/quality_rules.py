@@ -107,20 +107,6 @@ def host_verdicts(measured: DataFrame, host_col: str, max_rate: float = MAX_HOST
     return hosts.join(F.broadcast(prior)).select("host", "n_docs", "n_failed", shrunk.alias("failure_rate"), (shrunk > max_rate).alias("host_rejected"))
 
 
-def kept_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, each by its own text and host.
-
-    Texts are measured twice, once for the hosts' verdicts and once for their own,
-    so that they needn't be written.
-    """
-    measured = stored(text_metrics(docs, text_col).select(host_col, "base_failed"), "measured")
-    hosts = stored(host_verdicts(measured, host_col, max_rate).where("host_rejected").select(F.col("host").alias("_host"), "host_rejected"), "hosts")
-    judged = text_metrics(docs, text_col).join(broadcast_if_small(hosts), F.col(host_col).eqNullSafe(F.col("_host")), "left")
-    # A sum isn't split into filters, which would measure a text anew for each mention of its words.
-    failures = F.col("base_failed").cast("int") + F.coalesce("host_rejected", F.lit(False)).cast("int")
-    return judged.where(failures == 0).select(docs.columns)
-
-
 def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_rate: float = MAX_HOST_FAILURE_RATE, keep_text: bool = True) -> DataFrame:
     """Documents with their measurements, ``host_failure_rate`` and ``kept``.
 
