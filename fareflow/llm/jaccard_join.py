@@ -36,8 +36,10 @@ from fareflow.operators.joins import broadcast_if_small
 
 # Random odd 64-bit numbers: one for each word of a shingle (as many as the longest shingle).
 WORD_FACTORS = mix64(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-# Ids of texts to compare are broadcast up to this many (16 bytes each), else joined by a shuffle.
-MOST_BROADCAST_IDS = 1_000_000
+# Rows that say which texts to compare are broadcast up to this many (48 bytes each), else joined by a shuffle.
+MOST_BROADCAST_ROWS = 500_000
+# Texts that are compared with one pivot in one go.
+TEXTS_A_SLICE = 2000
 
 
 def shingle_set(text: str | bytes | None, width: int) -> np.ndarray:
@@ -106,45 +108,69 @@ def fingerprint(shingles: np.ndarray) -> int:
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Two kinds of rows: one for each document, with its details, and one for each signature of its set."""
     seen: set[int] = set()
+    rows = 0
     with np.errstate(over="ignore"):
         for batch in text_slices(batches, "text"):
-            sizes, prints, signs = [], [], []
+            sizes, prints, owners, signs = [], [], [], []
             for text in batch.column("text").cast(pa.large_binary()).to_pylist():
                 s = shingle_set(text, width)
                 f = fingerprint(s) if len(s) else None
                 sizes.append(len(s))
                 prints.append(f)
                 # A copy met before in this task needs no signatures of its own.
-                signs.append(None if f is None or f in seen else signatures(s, percent))
-                seen.add(f)
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), list_column(signs, pa.int64())],
-                ["doc_id", "n_shingles", "print", "signatures"],
-            )
+                if f is not None and f not in seen:
+                    signs.append(signatures(s, percent))
+                    owners.append(np.full(len(signs[-1]), f))
+                    seen.add(f)
+            details = pa.StructArray.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64())], ["doc_id", "text_key", "n_shingles"])
+            # Documents travel with the signatures, spread evenly by their place in the task.
+            spread = mix64(np.arange(rows, rows + batch.num_rows, dtype=np.uint64)).view(np.int64)
+            rows += batch.num_rows
+            yield pa.record_batch([pa.array(spread), pa.array(prints, pa.int64()), details], ["signature", "print", "document"])
+            if signs:
+                found = np.concatenate(signs)
+                yield pa.record_batch([pa.array(found), pa.array(np.concatenate(owners)), pa.nulls(len(found), details.type)], ["signature", "print", "document"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _measured(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare texts with the pivot that comes before them; see ``_compared``."""
+    pivot, base = None, np.empty(0, np.uint64)
     with np.errstate(over="ignore"):
         for batch in text_slices(batches, "text"):
-            sets = [shingle_set(t, width) for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
-            right = [fingerprint(s) == p for s, p in zip(sets, batch.column("print").to_pylist(), strict=True)]
-            keep = pa.array(right)
-            yield pa.record_batch(
-                [batch.column("print").filter(keep), list_column([s.view(np.int64) for s, r in zip(sets, right, strict=True) if r], pa.int64())],
-                ["print", "shingles"],
-            )
-
+            rows = []
+            for b, a, text in zip(*(batch.column(n).to_pylist() for n in ("b", "a")), batch.column("text").cast(pa.large_binary()).to_pylist(), strict=True):
+                s = shingle_set(text, width)
+                if not len(s) or fingerprint(s) != a:
+                    continue  # another text with the same key
+                if a == b:
+                    pivot, base = b, s
+                elif b == pivot:
+                    at = np.minimum(np.searchsorted(base, s), len(base) - 1)
+                    common = base[at] == s
+                    both = int(common.sum())
+                    linked = 100 * both >= percent * (len(s) + len(base) - both)
+                    own = np.ones(len(base), bool)
+                    own[at[common]] = False
+                    diffs = np.concatenate([s[~common], base[own]]).view(np.int64)
+                    most = len(s) * (100 - percent) // percent
+                    shared = max(1, len(diffs) - most, len(diffs) * percent // 200 + 1 if linked else 0)
+                    rows.append((a, b, linked, most, len(diffs), diffs[: max(len(diffs) - shared + 1, 0)]))
+            if rows:
+                a, b, linked, most, n, diffs = zip(*rows, strict=True)
+                yield pa.record_batch(
+                    [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(linked), pa.array(most, pa.int32()), pa.array(n, pa.int32()), list_column(diffs, pa.int64())],
+                    ["a", "b", "linked", "most", "n_diffs", "diffs"],
+                )
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of set fingerprints with both sets and whether they are similar enough."""
-    x, y = (sets.select(F.col("print").alias(n), F.col("shingles").alias(f"{n}_set")) for n in "ab")
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(x, "a").join(y, "b").withColumn("linked", 100 * both >= percent * (F.size("a_set") + F.size("b_set") - both))
 
+def _compared(pairs: DataFrame, texts: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare text a of each pair with its pivot b, and keep the first of their differences.
 
-def _against_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare each text a with its pivot b, and keep the first of its differences.
+    ``places`` says for the fingerprint of each set which row of ``texts`` has
+    it. Every text is sent to its pivots, ``TEXTS_A_SLICE`` to a slice, and a
+    pivot to all of its slices, so no task depends on the size of one group.
 
     Differences are listed in one order for all: shingles that the pivot lacks
     come first, being the rarer ones. ``most`` is how many shingles may differ
@@ -153,17 +179,25 @@ def _against_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     only a is similar to the pivot, so later differences can't be the first
     that both have.
     """
-    diffs = F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set"))
-    met = _compared(pairs, sets, percent).select("a", "b", "linked", F.floor(F.size("a_set") * (100 - percent) / percent).cast("int").alias("most"), diffs.alias("diffs"))
-    n = F.size("diffs")
-    shared = F.greatest(F.lit(1), n - F.col("most"), F.when(F.col("linked"), F.floor(n * percent / 200).cast("int") + 1))
-    return met.select("a", "b", "linked", "most", n.alias("n_diffs"), F.slice("diffs", F.lit(1), F.greatest(n - shared + 1, F.lit(0))).alias("diffs"))
+    slices = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / TEXTS_A_SLICE).alias("slices"))
+    members = pairs.join(slices, "b").select("b", F.col("a").alias("print"), F.pmod(F.xxhash64("a"), "slices").alias("slice"))
+    pivots = slices.select("b", F.col("b").alias("print"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+    sent = stored(members.union(pivots).join(places, "print"), "sent")
+    y = broadcast_if_small(sent, MOST_BROADCAST_ROWS).alias("y")
+    same = F.col("x.doc_id").eqNullSafe(F.col("y.doc_id")) & (F.col("x.text_key") == F.col("y.text_key"))
+    met = texts.alias("x").join(y, same).select("b", "slice", F.col("print").alias("a"), "text")
+    met = met.repartition("b", "slice").sortWithinPartitions("b", "slice", F.col("a") != F.col("b"))
+    out = stored(met.mapInArrow(partial(_measured, width=width, percent=percent), "a long, b long, linked boolean, most int, n_diffs int, diffs array<long>"), "met")
+    discard(sent)
+    return out
 
 
 def _beside_pivots(met: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of texts in different components that may link, from their differences to a common pivot."""
     known = met.join(labels.withColumnRenamed("print", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    rows = known.select(F.col("b").alias("pivot"), F.col("a").alias("print"), "linked", "component", "most", "n_diffs", F.posexplode("diffs").alias("at", "diff"))
+    # Where all texts beside a pivot are one component already, nothing is left to find.
+    open_pivots = known.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("b")
+    rows = known.join(open_pivots, "b").select(F.col("b").alias("pivot"), F.col("a").alias("print"), "linked", "component", "most", "n_diffs", F.posexplode("diffs").alias("at", "diff"))
     rows = stored(rows, "differences")
     x, y = rows.where("not linked").alias("x"), rows.alias("y")
     # Shared differences that the two sizes ask for, and those that may follow from here on.
@@ -176,46 +210,60 @@ def _beside_pivots(met: DataFrame, labels: DataFrame, percent: int) -> DataFrame
     return pairs
 
 
+def _pivot_pairs(buckets: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's pivot: the member that shares most buckets with others."""
+    bucket = Window.partitionBy("signature")
+    reach = buckets.withColumn("others", F.count(F.lit(1)).over(bucket)).groupBy("print").agg(F.sum("others").alias("reach"))
+    pivots = buckets.join(reach, "print").withColumn("pivot", F.max(F.struct("reach", "print")).over(bucket))
+    return pivots.where("print <> pivot.print").select(F.col("print").alias("a"), F.col("pivot.print").alias("b"), F.col("pivot.reach").alias("reach")).distinct()
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id.
 
     ``component_id`` is the smallest id reachable over links of at least
     ``percent`` Jaccard similarity. Texts that are null or blank link with
-    nothing and form a component of their own. Rows that repeat an id count as
-    documents of their own; a null id is never a component's id unless the
-    document is alone.
+    nothing and form a component of their own. Rows that repeat an id, or have
+    none, count as documents of their own and link others all the same; a null
+    id is never a component's id unless no document of it has one.
     """
-    given = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    signed = stored(given.mapInArrow(partial(_sign, width=width, percent=percent), "doc_id long, n_shingles long, print long, signatures array<long>"), "signatures")
-    prints = stored(signed.select("doc_id", "n_shingles", "print"), "prints")
+    given = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    kinds = "signature long, print long, document struct<doc_id: long, text_key: long, n_shingles: long>"
     bucket = Window.partitionBy("signature")
-    members = (
-        signed.select("print", F.explode("signatures").alias("signature"))
-        .withColumn("low", F.min("print").over(bucket))
-        .withColumn("high", F.max("print").over(bucket))
-    )
-    buckets = stored(members.where("low <> high").select("signature", "print").distinct(), "buckets")
-    discard(signed)
-    firsts = prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-    wanted = firsts.join(buckets.select("print").distinct(), "print")
-    wanted = broadcast_if_small(stored(wanted, "compared"), MOST_BROADCAST_IDS)
-    sets = stored(given.join(wanted, "doc_id").mapInArrow(partial(_sets, width=width), "print long, shingles array<long>").dropDuplicates(["print"]), "sets")
+    signed = given.mapInArrow(partial(_sign, width=width, percent=percent), kinds)
+    signed = signed.withColumn("low", F.min("print").over(bucket)).withColumn("high", F.max("print").over(bucket))
+    signed = stored(signed.where("document is not null or low <> high").select("signature", "print", "document"), "signatures")
+    prints = signed.where("document is not null").select("document.*", "print")
+    buckets = signed.where("document is null").select("signature", "print").distinct()
+    places = prints.where("n_shingles > 0").groupBy("print").agg(F.min(F.struct("doc_id", "text_key")).alias("place")).select("print", "place.*")
+
+    # First each text meets the one pivot that most others share. That joins most groups.
+    pairs = stored(_pivot_pairs(buckets), "pairs")
+    nearest = pairs.groupBy("a").agg(F.max(F.struct("reach", "b")).alias("best")).select("a", "best.b")
+    met = _compared(nearest, given, places, width, percent)
+    labels = connected_components(met.where("linked").select("a", "b")).withColumnRenamed("node", "print")
+    # Buckets whose members are one group by now need no more; in the others each text meets every pivot.
+    grouped = buckets.join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    still = grouped.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket)).where("low <> high")
+    rest = stored(_pivot_pairs(still.select("signature", "print")).select("a", "b"), "pairs")
+    done = [pairs, met, rest]
+    if not rest.isEmpty():
+        more = _compared(rest.join(nearest, ["a", "b"], "left_anti"), given, places, width, percent)
+        known = met.join(rest, ["a", "b"], "left_semi").union(more)
+        links = met.union(more).where("linked").select("a", "b")
+        labels = connected_components(links).withColumnRenamed("node", "print")
+        others = _beside_pivots(known, labels, percent)
+        done += [more, others]
+        if not others.isEmpty():
+            beside = _compared(others, given, places, width, percent)
+            labels = connected_components(links.union(beside.where("linked").select("a", "b"))).withColumnRenamed("node", "print")
+            done.append(beside)
 
-    reach = buckets.withColumn("others", F.count(F.lit(1)).over(bucket)).groupBy("print").agg(F.sum("others").alias("reach"))
-    pivots = buckets.join(reach, "print").withColumn("pivot", F.max(F.struct("reach", "print")).over(bucket)["print"])
-    pairs = stored(pivots.where("print <> pivot").select(F.col("print").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
-    discard(buckets)
-    met = stored(_against_pivots(pairs, sets, percent), "met")
-    links = met.where("linked").select("a", "b")
-    labels = connected_components(links).withColumnRenamed("node", "print")
-    beside = _beside_pivots(met, labels, percent)
-    more = stored(_compared(beside, sets, percent).where("linked").select("a", "b"), "links")
-    labels = connected_components(links.union(more)).withColumnRenamed("node", "print")
-    discard(sets, pairs, beside, met)
     smallest = prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
     smallest = smallest.join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
     groups = smallest.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("copies").alias("n_docs")).where("n_docs > 1")
     classes = stored(smallest.join(groups, "component").select(F.col("print"), "component_id"), "classes")
+    discard(*done)
     return prints.select("doc_id", "n_shingles", "print").join(classes, "print", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

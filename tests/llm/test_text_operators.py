@@ -95,6 +95,16 @@ def test_similar_groups_among_copies_of_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == expected
 
 
+def test_a_text_without_id_links_others(spark):
+    rng = random.Random(5)
+    chain = [words(rng, 200)]
+    for i in range(2):
+        chain.append([*chain[-1][: 40 * i], *words(rng, 7), *chain[-1][40 * i + 7 :]])
+    texts = [(1, " ".join(chain[0])), (None, " ".join(chain[1])), (2, " ".join(chain[2])), (3, "alone"), (None, "also alone")]
+    got = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == {(1, 1): 1, (2, 1): 1, (None, 1): 1, (3, 3): 1, (None, None): 1}
+
+
 def test_signatures_meet_for_every_similar_pair():
     rng = random.Random(1)
     for n in (7, 12, 30, 90, 400):
