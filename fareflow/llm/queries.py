@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import arc, bpe, classifier, html_text, jaccard_join, mixing, nearest, packed_tokens, quality_rules, repeated_passages
+from fareflow.llm import arc, bpe, centroids, classifier, html_text, jaccard_join, lexical_search, mixing, nearest, packed_tokens, quality_rules, repeated_passages
 from fareflow.session import new_work_dir
 from fareflow.sources.tables import read_table
 
@@ -123,3 +123,13 @@ def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mixing.mix(read_table(spark, data_dir, "documents"))[0]
+
+
+def run_centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all vectors, with the exact spread of each."""
+    return centroids.centroid_clusters(read_table(spark, data_dir, "embeddings"))
+
+
+def run_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
