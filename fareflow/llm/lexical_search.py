@@ -77,21 +77,19 @@ def _class_scores(batches: Iterator[pa.RecordBatch], uses: np.ndarray, weights:
     n_items = uses.shape[1]
     least = np.zeros(n_items, np.int64)  # the k-th best score so far
     held: list[tuple] = []
-    names = ("item", "score", "first")
 
     def settle() -> None:
-        columns = [np.concatenate(x) for x in zip(*(h[:3] for h in held), strict=True)]
-        keys = [x for h in held for x in h[3]]
-        top = _best(*columns, k)
-        item, score, first = (x[top] for x in columns)
+        columns = [np.concatenate(x) for x in zip(*held, strict=True)]
+        top = _best(*columns[:3], k)
+        item, score, *_ = chosen = tuple(x[top] for x in columns)
         full = np.bincount(item, minlength=n_items) == k
         worst = np.full(n_items, np.iinfo(np.int64).max)
         np.minimum.at(worst, item, score)
         least[full] = worst[full]
-        held[:] = [(item, score, first, [keys[i] for i in top])]
+        held[:] = [chosen]
 
     for batch in batches:
-        bags, m = batch.column("bag").to_pylist(), batch.column("m").to_numpy()
+        bags, m, numbers = batch.column("bag").to_pylist(), batch.column("m").to_numpy(), batch.column("class").to_numpy()
         first = batch.column("first").fill_null(np.iinfo(np.int64).max).to_numpy()
         sizes = np.array([len(b) // 8 for b in bags])
         ends = np.cumsum(sizes)
@@ -110,14 +108,13 @@ def _class_scores(batches: Iterator[pa.RecordBatch], uses: np.ndarray, weights:
                 heads = np.flatnonzero(np.diff(part, prepend=-1))
                 scores[part[heads]] += np.add.reduceat(uses[pairs[i : i + step, 0]] * worth[i : i + step, None], heads, axis=0)
             row, item = np.nonzero((scores > 0) & (scores >= least))
-            held.append((item, scores[row, item], first[start:stop][row], [(bags[start + r], int(m[start + r])) for r in row]))
+            held.append((item, scores[row, item], first[start:stop][row], numbers[start:stop][row]))
             if sum(len(h[0]) for h in held) > 4 * k * n_items:
                 settle()
             start = stop
     if held:
         settle()
-        *columns, keys = held[0]
-        yield pa.record_batch([*map(pa.array, columns), pa.array([b for b, _ in keys], pa.binary()), pa.array([m for _, m in keys], pa.int64())], [*names, "bag", "m"])
+        yield pa.record_batch([*map(pa.array, held[0])], ["item", "score", "first", "class"])
 
 
 def _search(docs: DataFrame, items: list[tuple[int, Counter]], k: int) -> DataFrame:
@@ -139,12 +136,13 @@ def _search(docs: DataFrame, items: list[tuple[int, Counter]], k: int) -> DataFr
     known = bags.where(F.length("bag") > 0).withColumn("m", F.expr(f"75 + (25 * n * {n_docs}L) div {max(n_terms, 1)}L")).withColumn("bag_hash", F.xxhash64("bag", "m"))
     # The hash finds candidates for a class, and the comparison of bag and m verifies them.
     same = ["bag_hash", "bag", "m"]
-    classes = known.groupBy(*same).agg(F.min("doc_id").alias("first")).select("bag", "m", "first")
+    classes = stored(known.groupBy(*same).agg(F.min("doc_id").alias("first")).withColumn("class", F.monotonically_increasing_id()), "classes")
     table = spark.sparkContext.broadcast((uses, weights))
-    best = classes.mapInArrow(lambda b: _class_scores(b, *table.value, k), "item long, score long, first long, bag binary, m long")
+    best = classes.mapInArrow(lambda b: _class_scores(b, *table.value, k), "item long, score long, first long, class long")
     by_class = Window.partitionBy("item").orderBy(F.desc("score"), "first")
     best = best.withColumn("place", F.row_number().over(by_class)).where(F.col("place") <= k)
-    best = stored(best.select("item", "score", "bag", "m", F.xxhash64("bag", "m").alias("bag_hash")), "best-classes")
+    # At most k rows for each of the block's queries.
+    best = stored(classes.select("class", *same).join(F.broadcast(best.select("item", "score", "class")), "class"), "best-classes")
     # A class can fill at most k places, with its k smallest ids.
     by_id = Window.partitionBy(*same).orderBy(F.asc_nulls_last("doc_id"))
     members = known.select("doc_id", *same).join(best.select(*same).distinct(), same, "left_semi")
@@ -153,7 +151,7 @@ def _search(docs: DataFrame, items: list[tuple[int, Counter]], k: int) -> DataFr
     ranked = best.join(members, same).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     names = spark.createDataFrame([(j, i) for j, (i, _) in enumerate(items)], "item long, item_id long")
     found = stored(ranked.join(F.broadcast(names), "item").select("item_id", "rank", "doc_id", "score"), "found")
-    discard(bags, best)
+    discard(bags, classes, best)
     return found
 
 
