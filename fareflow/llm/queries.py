@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import arc, bpe, centroids, classifier, html_text, jaccard_join, lexical_search, mixing, nearest, packed_tokens, quality_rules, repeated_passages
+from fareflow.llm import arc, bpe, centroids, classifier, html_text, jaccard_join, lexical_search, mixing, nearest, packed_tokens, personal_data, quality_rules, repeated_passages
 from fareflow.session import new_work_dir
 from fareflow.sources.tables import read_table
 
@@ -133,3 +133,16 @@ def run_centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: how much fits a pattern, and all spans with those that the random field adds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.personal_data(docs, personal_data.train_on(docs)).withColumn("base", F.filter("spans", lambda s: ~s["added"]))
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
