@@ -45,9 +45,6 @@ VALUE_COLUMNS = (
     "passenger_count",
 )
 
-# Calendar features derived from the pickup time.
-CALENDAR_COLUMNS = ("hour", "day", "month", "year", "dayofweek")
-
 # Model inputs: sixteen features in this order, and the target.
 FEATURE_COLUMNS = (
     "pickup_longitude",
@@ -71,7 +68,11 @@ TARGET_COLUMN = "fare_amount"
 
 # Derived columns added by feature engineering, in order.
 ENGINEERED_COLUMNS = (
-    *CALENDAR_COLUMNS,
+    "hour",
+    "day",
+    "month",
+    "year",
+    "dayofweek",
     "dist_travel_km",
     "bearing",
     "pickup_dist_from_center",

@@ -33,6 +33,16 @@ class Moments:
     zy: np.ndarray  # (p,)
     yy: float
 
+    def __add__(self, other: "Moments") -> "Moments":
+        return Moments(
+            self.n + other.n,
+            self.sum_z + other.sum_z,
+            self.sum_y + other.sum_y,
+            self.zz + other.zz,
+            self.zy + other.zy,
+            self.yy + other.yy,
+        )
+
     def __sub__(self, other: "Moments") -> "Moments":
         return Moments(
             self.n - other.n,

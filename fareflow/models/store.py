@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -136,53 +136,94 @@ def _slug(name: str) -> str:
     return "model-" + re.sub(r"[^a-z0-9]", lambda m: f"_{ord(m[0]):x}_", name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def save_model(spark: SparkSession, store_dir: str, model: FareModel, metadata: dict) -> None:
-    """Store ``model`` and its metadata under its name, replacing an earlier one."""
-    base = f"{store_dir}/{_slug(model.name)}"
-    model.pipeline.write().overwrite().save(f"{base}/pipeline")
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, jpath = _file_system(spark, path)
+    return files.exists(jpath)
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files in ``folder``; none if it does not exist."""
+    files, jpath = _file_system(spark, folder)
+    found = [f.getPath().getName() for f in files.listStatus(jpath)] if files.exists(jpath) else []
+    return [n for n in found if n[0] not in "._"]
+
+
+def _create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if another job has created it before."""
+    files, jpath = _file_system(spark, path)
+    return files.createNewFile(jpath)
+
+
+@dataclass
+class StagedModel:
+    """A model written to the store that nothing loads by name yet."""
+
+    folder: str
+    model: FareModel
+
+
+def stage_model(spark: SparkSession, store_dir: str, model: FareModel) -> StagedModel:
+    """Write ``model`` next to any earlier version of its name, and load what was written.
+
+    An earlier version stays in use until ``publish_model`` names the new one.
+    """
+    folder = f"{store_dir}/{_slug(model.name)}/version-{uuid.uuid4().hex}"
+    model.pipeline.write().save(f"{folder}/pipeline")
+    return StagedModel(folder, replace(model, pipeline=PipelineModel.load(f"{folder}/pipeline")))
+
+
+def publish_model(spark: SparkSession, staged: StagedModel, metadata: dict) -> None:
+    """Write the metadata of a staged model and make it the one that its name loads.
+
+    ``own_metrics`` may hold further numbers by name, such as those of a caller's evaluator.
+    """
     row = {f.name: metadata.get(f.name) for f in METADATA_SCHEMA.fields}
-    row["model_name"] = model.name
+    row["model_name"] = staged.model.name
     row["target_column"] = row["target_column"] or TARGET_COLUMN
-    row["feature_columns"] = list(row["feature_columns"] or model.feature_columns)
-    spark.createDataFrame([row], METADATA_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{base}/metadata"
-    )
+    row["feature_columns"] = list(row["feature_columns"] or staged.model.feature_columns)
+    row["own_metrics"] = metadata.get("own_metrics", {})
+    schema = T.StructType([*METADATA_SCHEMA.fields, T.StructField("own_metrics", T.MapType(T.StringType(), T.DoubleType()))])
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{staged.folder}/metadata")
+    base, _, version = staged.folder.rpartition("/")
+    # One new, empty file makes the switch. Its number is above those of all earlier versions.
+    number = max((int(n.split("-")[0]) for n in _names(spark, f"{base}/in-use")), default=0) + 1
+    _create_file(spark, f"{base}/in-use/{number}-{version}")
+
+
+def save_model(spark: SparkSession, store_dir: str, model: FareModel, metadata: dict) -> None:
+    """Store ``model`` and its metadata under its name, replacing an earlier one as a whole."""
+    publish_model(spark, stage_model(spark, store_dir, model), metadata)
+
+
+def _stored_at(spark: SparkSession, store_dir: str, name: str) -> str:
+    """The folder of the version of ``name`` that is in use; ``ModelNotFoundError`` if there is none."""
+    base = f"{store_dir}/{_slug(name)}"
+    found = _names(spark, f"{base}/in-use")
+    if not found:
+        raise ModelNotFoundError(name, store_dir)
+    return f"{base}/{max(found, key=lambda n: (int(n.split('-')[0]), n)).partition('-')[2]}"
 
 
 def read_metadata(spark: SparkSession, store_dir: str, name: str) -> dict:
     """The stored metadata of ``name`` as a dict; ``ModelNotFoundError`` if absent."""
-    path = f"{store_dir}/{_slug(name)}/metadata"
-    if not _exists(spark, path):
-        raise ModelNotFoundError(name, store_dir)
-    found = spark.read.parquet(path).first().asDict()
-    if found["model_name"] != name:
-        raise ModelNotFoundError(name, store_dir)
-    return found
+    return spark.read.parquet(f"{_stored_at(spark, store_dir, name)}/metadata").first().asDict()
 
 
 def load_model(spark: SparkSession, store_dir: str, name: str) -> FareModel:
     """Load the model stored as ``name``; ``ModelNotFoundError`` names a missing one."""
-    base = f"{store_dir}/{_slug(name)}"
-    if not _exists(spark, f"{base}/pipeline"):
-        raise ModelNotFoundError(name, store_dir)
-    meta = read_metadata(spark, store_dir, name)
-    return FareModel(
-        meta["model_name"],
-        PipelineModel.load(f"{base}/pipeline"),
-        tuple(meta["feature_columns"]),
-        meta.get("test_mae"),
-        meta.get("test_rmse"),
-    )
+    folder = _stored_at(spark, store_dir, name)
+    meta = spark.read.parquet(f"{folder}/metadata").first()
+    return FareModel(meta["model_name"], PipelineModel.load(f"{folder}/pipeline"), tuple(meta["feature_columns"]), meta["test_mae"], meta["test_rmse"])
 
 
 def stored_metadata(spark: SparkSession, store_dir: str, names: Sequence[str]) -> DataFrame:
     """Metadata rows of the named stored models."""
-    paths = [f"{store_dir}/{_slug(n)}/metadata" for n in names]
+    paths = [f"{_stored_at(spark, store_dir, n)}/metadata" for n in names]
     return spark.read.schema(METADATA_SCHEMA).parquet(*paths)
 
 
@@ -196,7 +237,9 @@ def record_run(
 ) -> int:
     """Append one run to the registry with the next run id; return that id.
 
-    Each run has a folder of its own, so jobs that record at once keep both runs.
+    Each run has a folder of its own, so jobs that record at once keep both
+    runs. A job claims its id by creating a file named after it, which succeeds
+    for one job only.
     """
     existing = [base_runs] if base_runs is not None else []
     if _exists(spark, registry_dir):
@@ -207,6 +250,8 @@ def record_run(
         if v is not None:
             last = max(last, int(v))
     run_id = last + 1
+    while not _create_file(spark, f"{registry_dir}-ids/{run_id}"):
+        run_id += 1
     row = {f.name: metrics.get(f.name) for f in RUN_SCHEMA.fields}
     row.update(run_id=run_id, model_name=model_name, status=status)
     spark.createDataFrame([row], RUN_SCHEMA).withColumn("trained_at", F.current_timestamp()).write.mode(

@@ -8,25 +8,23 @@ partitioning, and several settings are fitted in parallel.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkContext
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    RandomForestRegressor,
-)
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.config import FEATURE_COLUMNS, SPLIT_SEED, TARGET_COLUMN
 from fareflow.models.prepare import fold_expr
+from fareflow.session import ensure_checkpoint_dir, new_work_dir
 
 # Spark caps tree depth at 30; an unbounded tree is grown to that depth.
 MAX_TREE_DEPTH = 30
@@ -55,7 +53,6 @@ class TreeSettings:
     learning_rate: float = 0.1
     max_bins: int = DEFAULT_MAX_BINS
     seed: int = SPLIT_SEED
-    extra: dict = field(default_factory=dict)
 
 
 def assemble(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -63,19 +60,22 @@ def assemble(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFra
     return VectorAssembler(inputCols=list(columns), outputCol=VECTOR_COL).transform(df)
 
 
-def make_estimator(s: TreeSettings, label: str = TARGET_COLUMN, prediction: str = "prediction"):
-    """The Spark ML estimator for ``s``.
+def depth_limit(max_depth: int | None) -> int:
+    """The depth to grow a tree to; an error if Spark can't grow one so deep."""
+    if max_depth is None:
+        return MAX_TREE_DEPTH
+    if not 0 <= max_depth <= MAX_TREE_DEPTH:
+        raise ValueError(f"tree depth {max_depth} is not between 0 and {MAX_TREE_DEPTH}")
+    return max_depth
 
-    Boosting: Spark's squared loss fits each later tree to twice the residual,
-    so the step size is half the learning rate; the first tree (weight 1)
-    fits the label, which callers centre on the training mean.
-    """
-    depth = min(s.max_depth or MAX_TREE_DEPTH, MAX_TREE_DEPTH)
+
+def make_estimator(s: TreeSettings, label: str = TARGET_COLUMN, prediction: str = "prediction"):
+    """The Spark ML estimator of a single tree or a forest."""
     common = dict(
         featuresCol=VECTOR_COL,
         labelCol=label,
         predictionCol=prediction,
-        maxDepth=depth,
+        maxDepth=depth_limit(s.max_depth),
         minInstancesPerNode=max(1, int(s.min_leaf)),
         maxBins=s.max_bins,
         seed=s.seed,
@@ -88,15 +88,6 @@ def make_estimator(s: TreeSettings, label: str = TARGET_COLUMN, prediction: str
         return RandomForestRegressor(
             numTrees=s.n_trees, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, **common
         )
-    if s.family == "gradient_boosting":
-        return GBTRegressor(
-            maxIter=s.n_trees,
-            stepSize=s.learning_rate / 2.0,
-            lossType="squared",
-            featureSubsetStrategy="all",
-            subsamplingRate=1.0,
-            **common,
-        )
     raise ValueError(f"unknown tree family {s.family!r}")
 
 
@@ -105,6 +96,81 @@ def add_folds(df: DataFrame, salt: str = "cv:42:", folds: int = 3, key: str = "t
     return df.withColumn("fold", fold_expr(F.col(key), salt, folds))
 
 
+@dataclass
+class TreeNodes:
+    """The nodes of one fitted tree as arrays. A leaf is its own child."""
+
+    prediction: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def tree_nodes(model) -> list[TreeNodes]:
+    """The nodes of a fitted tree or forest, read from the files that Spark saves it in."""
+    spark = SparkSession.getActiveSession()
+    path = new_work_dir(spark, "tree-nodes")
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data")
+    saved = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.select(F.lit(0).alias("treeID"), "*")
+    rows = saved.select("treeID", "id", "prediction", "leftChild", "rightChild", F.col("split.featureIndex").alias("feature"), F.try_element_at("split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"))
+    nodes = rows.toPandas().sort_values(["treeID", "id"])
+    found = []
+    for _, t in nodes.groupby("treeID"):
+        leaf = t.leftChild.to_numpy() < 0
+        own = np.arange(len(t))
+        found.append(
+            TreeNodes(
+                t.prediction.to_numpy(float),
+                np.where(leaf, 0, t.feature.to_numpy()),
+                np.where(leaf, 0.0, t.threshold.fillna(0.0).to_numpy(float)),
+                np.where(leaf, own, t.leftChild.to_numpy()),
+                np.where(leaf, own, t.rightChild.to_numpy()),
+            )
+        )
+    return found
+
+
+def depth_predictions(features: np.ndarray, trees: Sequence[TreeNodes], depths: Sequence[int]) -> np.ndarray:
+    """What the trees would predict if they had only been grown to each of ``depths`` (rows by depths)."""
+    out = np.zeros((len(features), len(depths)))
+    rows = np.arange(len(features))
+    for t in trees:
+        at = np.zeros(len(features), np.int64)
+        for level in range(max(depths) + 1):
+            for i, depth in enumerate(depths):
+                if depth == level:
+                    out[:, i] += t.prediction[at]
+            at = np.where(features[rows, t.feature[at]] <= t.threshold[at], t.left[at], t.right[at])
+    return out / len(trees)
+
+
+def depth_errors(model, rows: DataFrame, depths: Sequence[int], label: str = TARGET_COLUMN) -> list[float]:
+    """RMSE on ``rows`` of the fitted model cut off at each of ``depths``, in one pass."""
+    sent = rows.sparkSession.sparkContext.broadcast(tree_nodes(model))
+
+    def squares(batches):
+        for pdf in batches:
+            if len(pdf):
+                error = depth_predictions(np.stack(pdf.x.to_numpy()), sent.value, depths) - pdf.y.to_numpy()[:, None]
+                yield pd.DataFrame({"i": range(len(depths)), "n": len(pdf), "sse": (error**2).sum(axis=0)})
+
+    parts = rows.select(vector_to_array(VECTOR_COL).alias("x"), F.col(label).cast("double").alias("y")).mapInPandas(squares, "i int, n long, sse double")
+    found = {r.i: r.rmse for r in parts.groupBy("i").agg(F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse")).collect()}
+    return [float(found[i]) for i in range(len(depths))]
+
+
+def _ranked(rows: list[dict]) -> pd.DataFrame:
+    """The settings with their rank by error (ties to the given order) and the best one flagged."""
+    table = pd.DataFrame(rows)
+    order = sorted(range(len(rows)), key=lambda i: (rows[i]["cv_rmse"], i))
+    table["order"] = range(len(rows))
+    table["rank"] = [order.index(i) + 1 for i in range(len(rows))]
+    table["chosen"] = table["rank"] == 1
+    return table
+
+
 def grid_search(
     train: DataFrame,
     base: TreeSettings,
@@ -117,51 +183,46 @@ def grid_search(
     """Cross-validated RMSE of every grid setting; returns (table, best model, best settings).
 
     ``train`` holds the assembled feature vector, the label and ``trip_id``.
-    The table has one row per setting in grid order with its mean validation
-    RMSE, rank (ties to grid order) and the winner flagged; the winner is
-    refitted on all of ``train``.
+    A tree that may grow less deep is the top of one that may grow deeper, and
+    so are the trees of a forest, as each node's split depends on its own rows
+    alone. So each leaf size and fold takes one fit, at the greatest depth, and
+    every smaller depth is scored from that model. The table has one row per
+    setting in grid order with its mean validation RMSE, rank and the winner
+    flagged; the winner is refitted on all of ``train``.
     """
-    data = add_folds(train, fold_salt, folds)
-    est = make_estimator(base, label)
-    builder = ParamGridBuilder()
-    names = list(grid)
-    param_of = {"max_depth": est.maxDepth, "min_leaf": est.minInstancesPerNode}
-    for name in names:
-        values = grid[name]
-        if name == "max_depth":
-            values = [min(v, MAX_TREE_DEPTH) for v in values]
-        builder = builder.addGrid(param_of[name], list(values))
-    maps = builder.build()
-    cv = CrossValidator(
-        estimator=est,
-        estimatorParamMaps=maps,
-        evaluator=RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=base.seed,
-    )
-    model = cv.fit(data)
-    rows = []
-    for i, pm in enumerate(maps):
-        rec = {}
-        for name in names:
-            rec[name] = int(pm[param_of[name]])
-        if "max_depth" not in rec:
-            rec["max_depth"] = base.max_depth
-        if "min_leaf" not in rec:
-            rec["min_leaf"] = base.min_leaf
-        rec["cv_rmse"] = float(model.avgMetrics[i])
-        rec["order"] = i
-        rows.append(rec)
-    table = pd.DataFrame(rows)
-    ranked = sorted(range(len(rows)), key=lambda i: (rows[i]["cv_rmse"], i))
-    rank_of = {i: r + 1 for r, i in enumerate(ranked)}
-    table["rank"] = [rank_of[i] for i in range(len(rows))]
-    table["chosen"] = table["rank"] == 1
-    best = rows[ranked[0]]
-    settings = TreeSettings(**{**base.__dict__, "max_depth": best["max_depth"], "min_leaf": best["min_leaf"]})
-    return table, model.bestModel, settings
+    depths = [depth_limit(d) for d in grid.get("max_depth", [base.max_depth])]
+    leaves = list(grid.get("min_leaf", [base.min_leaf]))
+    data = add_folds(train, fold_salt, folds).cache()
+
+    def errors(task: tuple[int, int]) -> list[float]:
+        leaf, fold = task
+        deepest = make_estimator(replace(base, max_depth=max(depths), min_leaf=leaf), label).fit(data.where(F.col("fold") != fold))
+        return depth_errors(deepest, data.where(F.col("fold") == fold), depths, label)
+
+    tasks = [(leaf, fold) for leaf in leaves for fold in range(folds)]
+    with ThreadPoolExecutor(parallelism) as pool:
+        found = dict(zip(tasks, pool.map(errors, tasks), strict=True))
+    rows = [
+        {"max_depth": depth, "min_leaf": int(leaf), "cv_rmse": sum(found[leaf, f][i] for f in range(folds)) / folds}
+        for i, depth in enumerate(depths)
+        for leaf in leaves
+    ]
+    table = _ranked(rows)
+    best = table.loc[table.chosen].iloc[0]
+    settings = replace(base, max_depth=int(best.max_depth), min_leaf=int(best.min_leaf))
+    model = make_estimator(settings, label).fit(data)
+    data.unpersist()
+    return table, model, settings
+
+
+def boosted_model(fitted: Sequence, weight: float = 1.0) -> GBTRegressionModel:
+    """One Spark model that adds up the predictions of regression trees, each times ``weight``."""
+    sc = SparkContext._active_spark_context
+    kinds = sc._jvm.org.apache.spark.ml.regression
+    trees, weights = sc._gateway.new_array(kinds.DecisionTreeRegressionModel, len(fitted)), sc._gateway.new_array(sc._jvm.double, len(fitted))
+    for i, tree in enumerate(fitted):
+        trees[i], weights[i] = tree._java_obj, float(weight)
+    return GBTRegressionModel(kinds.GBTRegressionModel(f"boosted_{uuid.uuid4().hex[:12]}", trees, weights, fitted[0].numFeatures))
 
 
 def importances(model, columns: Sequence[str] = FEATURE_COLUMNS) -> list[tuple[str, float]]:
@@ -170,15 +231,7 @@ def importances(model, columns: Sequence[str] = FEATURE_COLUMNS) -> list[tuple[s
     The trees of a boosting ensemble (a list) count by the error that they take
     away, so late trees that hardly help hardly weigh.
     """
-    if isinstance(model, list):
-        sc = SparkContext._active_spark_context
-        kinds = sc._jvm.org.apache.spark.ml.regression
-        trees, weights = sc._gateway.new_array(kinds.DecisionTreeRegressionModel, len(model)), sc._gateway.new_array(sc._jvm.double, len(model))
-        for i, tree in enumerate(model):
-            trees[i], weights[i] = tree._java_obj, 1.0
-        vec = np.array(list(kinds.GBTRegressionModel("boosted", trees, weights).featureImportances().toArray()))
-    else:
-        vec = model.featureImportances.toArray()
+    vec = (boosted_model(model) if isinstance(model, list) else model).featureImportances.toArray()
     return [(c, float(v)) for c, v in zip(columns, vec)]
 
 
@@ -201,53 +254,42 @@ def fit_boosting(
     prediction is cached and its lineage cut with a reliable checkpoint every
     ``checkpoint_every`` rounds. Returns (initial value, list of tree models).
     """
-    from fareflow.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(train.sparkSession)
     init = float(train.agg(F.avg(label)).first()[0])
     current = train.select(VECTOR_COL, F.col(label).alias("_y"), F.lit(init).alias("_f")).cache()
-    fitted = []
+    fitted, before = [], None
     for m in range(settings.n_trees):
         est = DecisionTreeRegressor(
             featuresCol=VECTOR_COL,
             labelCol="_r",
             predictionCol="_p",
-            maxDepth=min(settings.max_depth or MAX_TREE_DEPTH, MAX_TREE_DEPTH),
+            maxDepth=depth_limit(settings.max_depth),
             minInstancesPerNode=max(1, int(settings.min_leaf)),
             maxBins=settings.max_bins,
             seed=settings.seed + m,
         )
+        # The fit also fills the cache of ``current``, so its predecessor can go.
         tree = est.fit(current.withColumn("_r", F.col("_y") - F.col("_f")))
         fitted.append(tree)
-        nxt = tree.transform(current).select(
+        if before is not None:
+            before.unpersist()
+        before = current
+        current = tree.transform(current).select(
             VECTOR_COL, "_y", (F.col("_f") + F.lit(settings.learning_rate) * F.col("_p")).alias("_f")
         )
         if (m + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        nxt = nxt.cache()
-        nxt.count()
-        current.unpersist()
-        current = nxt
-    current.unpersist()
+            current = current.checkpoint(eager=True)
+        current = current.cache()
+    for used in (before, current):
+        if used is not None:
+            used.unpersist()
     return init, fitted
 
 
 def boosting_stages(init: float, fitted, learning_rate: float):
-    """Pipeline stages that score a fitted boosting ensemble: one column per tree, then the sum."""
-    from pyspark.ml.feature import SQLTransformer
-
-    stages = []
-    for i, tree in enumerate(fitted):
-        tree = tree.copy()
-        tree.setPredictionCol(f"_tree_{i}")
-        stages.append(tree)
-    total = " + ".join(f"_tree_{i}" for i in range(len(fitted)))
-    stages.append(
-        SQLTransformer(
-            statement=f"SELECT *, {init!r}D + {learning_rate!r}D * ({total}) AS prediction FROM __THIS__"
-        )
-    )
-    return stages
+    """Pipeline stages that score a fitted boosting ensemble: all trees as one model, then the starting value."""
+    model = boosted_model(fitted, learning_rate).setFeaturesCol(VECTOR_COL).setPredictionCol("_boosted")
+    return [model, SQLTransformer(statement=f"SELECT *, {init!r}D + _boosted AS prediction FROM __THIS__")]
 
 
 def boosting_cv(
@@ -261,20 +303,16 @@ def boosting_cv(
     """Cross-validated RMSE of boosting for each tree depth (folds as in ``grid_search``)."""
     data = add_folds(train, fold_salt, folds).cache()
     rows = []
-    for i, depth in enumerate(depths):
+    for depth in depths:
         errs = []
         for f in range(folds):
-            s = TreeSettings(**{**base.__dict__, "max_depth": depth})
+            s = replace(base, max_depth=depth)
             init, fitted = fit_boosting(data.where(F.col("fold") != f), s, label)
             scored = data.where(F.col("fold") == f)
             for stage in boosting_stages(init, fitted, s.learning_rate):
                 scored = stage.transform(scored)
             err = scored.agg(F.sqrt(F.avg((F.col(label) - F.col("prediction")) ** 2))).first()[0]
             errs.append(float(err))
-        rows.append({"max_depth": depth, "min_leaf": base.min_leaf, "cv_rmse": sum(errs) / len(errs), "order": i})
+        rows.append({"max_depth": depth, "min_leaf": base.min_leaf, "cv_rmse": sum(errs) / len(errs)})
     data.unpersist()
-    table = pd.DataFrame(rows)
-    ranked = sorted(range(len(rows)), key=lambda i: (rows[i]["cv_rmse"], i))
-    table["rank"] = [ranked.index(i) + 1 for i in range(len(rows))]
-    table["chosen"] = table["rank"] == 1
-    return table
+    return _ranked(rows)

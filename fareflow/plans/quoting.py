@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.models.store import FareModel
+from fareflow.models.store import FareModel, load_model
 from fareflow.operators import history, pricing
 from fareflow.operators.features import feature_columns
+from fareflow.plans.preprocessing import processed_trips
+from fareflow.plans.training import prepare_and_split, train_fare_model
+from fareflow.session import new_work_dir
 from fareflow.sources.quote_log import QuoteLog
-from fareflow.sources.tables import read_table
+from fareflow.sources.tables import read_table, table_path
 
 REQUEST_COLUMNS = (
     "id",
@@ -265,8 +268,6 @@ def run_quote_trips_from_store(
     An absent model fails before any request is read, with a not-found error
     naming it.
     """
-    from fareflow.models.store import load_model
-
     model = load_model(spark, store_dir, model_name)
     return run_quoting_job(
         spark,
@@ -277,3 +278,12 @@ def run_quote_trips_from_store(
         segment,
         out_path,
     )
+
+
+def run_quote_with_trained_model(spark: SparkSession, data_dir: str, family: str = "Linear Regression") -> DataFrame:
+    """Train ``family`` on the past trips, store it, and quote all requests with the stored model."""
+    work = new_work_dir(spark, "train-and-quote")
+    data = prepare_and_split(spark, processed_trips(spark, data_dir), work)
+    train_fare_model(spark, data, family, f"{work}/store")
+    log = QuoteLog(spark, [table_path(data_dir, "quote_log")], f"{work}/quote_log")
+    return run_quote_trips_from_store(spark, data_dir, f"{work}/store", log, "batch-0", f"{work}/quotes", family)

@@ -8,12 +8,14 @@ and saved as the first stage of each model.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.config import FEATURE_COLUMNS, MODEL_FAMILIES, TARGET_COLUMN
@@ -22,11 +24,14 @@ from fareflow.models.metrics import actual_vs_predicted, regression_metrics, res
 from fareflow.models.prepare import Scaler, fit_scaler, fold_expr, prepare_features, train_test_split
 from fareflow.models.store import (
     FareModel,
+    StagedModel,
     linear_stage,
     load_model,
+    publish_model,
     record_run,
-    save_model,
     scaler_stage,
+    stage_model,
+    stored_metadata,
 )
 from fareflow.plans.preprocessing import processed_trips
 from fareflow.session import new_work_dir
@@ -154,7 +159,7 @@ def fit_tree_family(
         if tune:
             search = trees.boosting_cv(std, base, (grid or default_grid)["max_depth"])
             best = search.loc[search.chosen].iloc[0]
-            settings = trees.TreeSettings(**{**base.__dict__, "max_depth": int(best.max_depth)})
+            settings = replace(base, max_depth=int(best.max_depth))
         init, fitted = trees.fit_boosting(std, settings)
         stages += trees.boosting_stages(init, fitted, settings.learning_rate)
         model = FareModel(name, PipelineModel(stages))
@@ -184,6 +189,22 @@ def evaluate(model: FareModel, data: PreparedData) -> DataFrame:
     return regression_metrics(scored).select(F.lit(model.name).alias("model_name"), "*")
 
 
+def _metadata(data: PreparedData, metrics: DataFrame) -> dict:
+    """What the store keeps about a model: its columns, split sizes and errors."""
+    meta = {"n_train": data.n_train, "n_test": data.n_test, "feature_columns": list(FEATURE_COLUMNS), "target_column": TARGET_COLUMN}
+    for r in metrics.collect():
+        meta |= {f"{r['split']}_{m}": r[m] for m in ("mae", "rmse", "r2")}
+    return meta
+
+
+def _stage_and_score(spark: SparkSession, data: PreparedData, model: FareModel, store_dir: str) -> tuple[StagedModel, DataFrame]:
+    """Write the model, load it again, and store its prediction for every row, once for all reports."""
+    staged = stage_model(spark, store_dir, model)
+    path = new_work_dir(spark, "predictions")
+    staged.model.predict(data.rows).select("trip_id", "split", TARGET_COLUMN, "prediction").write.parquet(path)
+    return staged, spark.read.parquet(path)
+
+
 def train_fare_model(
     spark: SparkSession,
     data: PreparedData,
@@ -195,34 +216,57 @@ def train_fare_model(
 ) -> tuple[DataFrame, FitResult]:
     """Fit ``family``, save it with scaler and metadata, and evaluate the saved model.
 
-    Metrics are computed from the reloaded model's predictions, so they
-    describe exactly what serving will use. The run is appended to the run
-    registry; residual and actual-versus-predicted tables of the test split
-    are written under ``reports_dir``.
+    Metrics and reports come from one scoring pass of the reloaded model, so
+    they describe exactly what serving will use. An earlier model of that name
+    is replaced at the end, once all this has succeeded. The run is appended to
+    the run registry; residual and actual-versus-predicted tables of the test
+    split are written under ``reports_dir``.
     """
     result = fit_family(family, data, **fit_kw)
-    first = {r["split"]: r for r in evaluate(result.model, data).collect()}
-    meta = {
-        "n_train": data.n_train,
-        "n_test": data.n_test,
-        "feature_columns": list(FEATURE_COLUMNS),
-        "target_column": TARGET_COLUMN,
-    }
-    for split in ("train", "test"):
-        r = first.get(split)
-        for m in ("mae", "rmse", "r2"):
-            meta[f"{split}_{m}"] = float(r[m]) if r is not None and r[m] is not None else None
-    save_model(spark, store_dir, result.model, meta)
-    loaded = load_model(spark, store_dir, family)
-    record_run(spark, f"{store_dir}/_runs", runs, family, "ok", meta)
-    metrics = evaluate(loaded, data)
+    staged, scored = _stage_and_score(spark, data, result.model, store_dir)
+    metrics = regression_metrics(scored).select(F.lit(family).alias("model_name"), "*")
+    meta = _metadata(data, metrics)
     if reports_dir:
-        test = loaded.predict(data.rows.where(F.col("split") == "test"))
+        test = scored.where(F.col("split") == "test")
         residual_histogram(test).write.mode("overwrite").parquet(f"{reports_dir}/residual_histogram")
         actual_vs_predicted(test).write.mode("overwrite").parquet(f"{reports_dir}/actual_vs_predicted")
+    publish_model(spark, staged, meta)
+    record_run(spark, f"{store_dir}/_runs", runs, family, "ok", meta)
     return metrics, result
 
 
+def train_custom_model(
+    spark: SparkSession,
+    data: PreparedData,
+    name: str,
+    regressor: Estimator,
+    evaluator: Callable[[Column, Column], dict[str, Column]],
+    store_dir: str,
+    runs: DataFrame | None = None,
+) -> DataFrame:
+    """Train, evaluate and store a caller's own regressor like the built-in families.
+
+    ``regressor`` is any Spark ML estimator, or a pipeline of them. It learns
+    from the train rows with the column ``fare_amount``, the standardised
+    features as ``z_<feature>`` and as the vector ``_features``, and its model
+    must add ``prediction``. ``evaluator`` turns the columns of actual and
+    predicted fares into aggregates by name, taken over each whole split.
+
+    Returns model_name, split, metric, n and value. If fitting, saving or
+    evaluating fails, an earlier model of that name stays in use.
+    """
+    inputs = [scaler_stage(data.scaler.means, data.scaler.scales), VectorAssembler(inputCols=[f"z_{c}" for c in FEATURE_COLUMNS], outputCol=trees.VECTOR_COL)]
+    fitted = regressor.fit(PipelineModel(inputs).transform(data.train))
+    staged, scored = _stage_and_score(spark, data, FareModel(name, PipelineModel([*inputs, fitted])), store_dir)
+    own = evaluator(F.col(TARGET_COLUMN), F.col("prediction"))
+    found = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"), *[value.cast("double").alias(f"metric_{i}") for i, value in enumerate(own.values())]).collect()
+    rows = [(name, r["split"], metric, r["n"], r[f"metric_{i}"]) for r in found for i, metric in enumerate(own)]
+    meta = _metadata(data, regression_metrics(scored)) | {"own_metrics": {f"{split}_{metric}": value for _, split, metric, _, value in rows}}
+    publish_model(spark, staged, meta)
+    record_run(spark, f"{store_dir}/_runs", runs, name, "ok", meta)
+    return spark.createDataFrame(rows, "model_name string, split string, metric string, n bigint, value double")
+
+
 def compare_models(
     spark: SparkSession,
     data: PreparedData,
@@ -413,13 +457,26 @@ def run_compare_models(spark, data_dir):
     return compare_models(spark, data, f"{work}/store", runs=runs, reports_dir=f"{work}/reports")
 
 
+def run_train_distance_line(spark, data_dir):
+    """The simplest fare model, a straight line over the distance, as a bar for all others.
+
+    Reports its largest error and its mean error relative to the fare.
+    """
+    data, work = _prepared(spark, data_dir, "distance-line")
+    distance = VectorAssembler(inputCols=["z_dist_travel_km"], outputCol="distance")
+    line = LinearRegression(featuresCol="distance", labelCol=TARGET_COLUMN, solver="normal", regParam=0.0)
+
+    def errors(actual: Column, predicted: Column) -> dict[str, Column]:
+        return {"max_error": F.max(F.abs(actual - predicted)), "relative_error": F.avg(F.abs(actual - predicted) / actual)}
+
+    return train_custom_model(spark, data, "distance_line", Pipeline(stages=[distance, line]), errors, f"{work}/store")
+
+
 def run_save_model(spark, data_dir, family: str = "Linear Regression"):
     data, work = _prepared(spark, data_dir, "save")
     runs = spark.read.parquet(table_path(data_dir, "model_runs"))
     store = f"{work}/store"
     train_fare_model(spark, data, family, store, runs)
-    from fareflow.models.store import stored_metadata
-
     return stored_metadata(spark, store, [family])
 
 
