@@ -107,9 +107,8 @@ class TreeNodes:
     right: np.ndarray
 
 
-def tree_nodes(model) -> list[TreeNodes]:
+def tree_nodes(spark: SparkSession, model) -> list[TreeNodes]:
     """The nodes of a fitted tree or forest, read from the files that Spark saves it in."""
-    spark = SparkSession.getActiveSession()
     path = new_work_dir(spark, "tree-nodes")
     model.save(path)
     saved = spark.read.parquet(f"{path}/data")
@@ -148,7 +147,7 @@ def depth_predictions(features: np.ndarray, trees: Sequence[TreeNodes], depths:
 
 def depth_errors(model, rows: DataFrame, depths: Sequence[int], label: str = TARGET_COLUMN) -> list[float]:
     """RMSE on ``rows`` of the fitted model cut off at each of ``depths``, in one pass."""
-    sent = rows.sparkSession.sparkContext.broadcast(tree_nodes(model))
+    sent = rows.sparkSession.sparkContext.broadcast(tree_nodes(rows.sparkSession, model))
 
     def squares(batches):
         for pdf in batches:
