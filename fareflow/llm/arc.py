@@ -122,14 +122,15 @@ def write_warc(records: DataFrame, path: str, order_col: str) -> None:
     """Write records of ``from_arc`` as gzipped WARC files.
 
     Of records with the same payload of ``MIN_REVISIT_BYTES`` or more, the one with
-    the largest ``order_col`` (a unique long) is written in full; the others become
+    the largest ``order_col`` (a long) is written in full; the others become
     revisits that refer to it. Payloads don't move to where their copies are: only
-    digests are grouped.
+    digests are grouped. Each record is written once, also if ``order_col`` repeats
+    or is null.
     """
     small = records.select(F.col(order_col).alias("_order"), "payload_digest", "record_id", "target_uri").where(F.col("payload_bytes") >= MIN_REVISIT_BYTES)
     best = small.groupBy("payload_digest").agg(F.max(F.struct("_order", "record_id", "target_uri")).alias("full"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = small.join(best, "payload_digest").where("_order <> full._order").select("_order", F.col("full.record_id").alias("full_id"), F.col("full.target_uri").alias("full_uri"))
-    all_records = records.join(revisits, records[order_col] == revisits["_order"], "left")
+    revisits = small.join(best, "payload_digest").where("record_id <> full.record_id").select(F.col("record_id").alias("_revisit"), F.col("full.record_id").alias("full_id"), F.col("full.target_uri").alias("full_uri"))
+    all_records = records.join(revisits, F.col("record_id") == F.col("_revisit"), "left")
     again = F.col("full_id").isNotNull()
 
     def field(name: str, value, when=None):

@@ -158,9 +158,9 @@ def _take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         texts = [
             t if whole else keep_words(t, [(s["start"], s["stop"]) for s in spans])
-            for t, whole, spans in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("whole").to_pylist(), batch.column("spans").to_pylist(), strict=True)
+            for t, whole, spans in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("_whole").to_pylist(), batch.column("_spans").to_pylist(), strict=True)
         ]
-        names = [c for c in batch.schema.names if c not in ("spans", "whole", "slot")]
+        names = [c for c in batch.schema.names if c not in ("_spans", "_whole", "_slot")]
         yield pa.record_batch([pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.schema.field("text").type) if c == "text" else batch.column(c) for c in names], names)
 
 
@@ -173,6 +173,6 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", row_col: str | None
     """
     pieces = mix(docs, id_col, row_col=row_col)[1]
     whole = F.sum(F.col("stop") - F.col("start")) == F.max("size")
-    turns = pieces.groupBy(F.col("row").alias("_id"), "turn").agg(F.min("slot").alias("slot"), F.collect_list(F.struct("start", "stop")).alias("spans"), whole.alias("whole"))
+    turns = pieces.groupBy(F.col("row").alias("_id"), "turn").agg(F.min("slot").alias("_slot"), F.collect_list(F.struct("start", "stop")).alias("_spans"), whole.alias("_whole"))
     joined = docs.join(stored(turns.drop("turn"), "turns"), docs[row_col or id_col] == F.col("_id")).drop("_id")
-    return joined.repartitionByRange("slot", id_col).sortWithinPartitions("slot", id_col).mapInArrow(_take, docs.schema)
+    return joined.repartitionByRange("_slot", id_col).sortWithinPartitions("_slot", id_col).mapInArrow(_take, docs.schema)

@@ -118,9 +118,9 @@ def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "so
     measured = text_metrics(docs, text_col).drop("host_failure_rate", "kept")
     measured = stored(measured if keep_text else measured.drop(text_col), "measured")
     hosts = stored(host_verdicts(measured, host_col, max_rate), "hosts")
-    hosts = hosts.select(F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"), "host_rejected")
+    hosts = hosts.select(F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"), F.col("host_rejected").alias("_rejected"))
     return (
         measured.join(broadcast_if_small(hosts), measured[host_col].eqNullSafe(hosts["_host"]), "left")
-        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False)))
-        .drop("_host", "host_rejected")
+        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("_rejected", F.lit(False)))
+        .drop("_host", "_rejected")
     )

@@ -152,9 +152,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         texts = [
             t if t is None or not spans else cut_words(t, [(s["start"], s["n_words"]) for s in spans]).rstrip()
-            for t, spans in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("spans").to_pylist(), strict=True)
+            for t, spans in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("_spans").to_pylist(), strict=True)
         ]
-        names = [c for c in batch.schema.names if c != "spans"]
+        names = [c for c in batch.schema.names if c != "_spans"]
         yield pa.record_batch([pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.schema.field("text").type) if c == "text" else batch.column(c) for c in names], names)
 
 
@@ -165,7 +165,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", row_col: str | None
     word is left are dropped; all other rows and columns stay as they are.
     """
     passages = repeated_passages(docs, id_col, row_col=row_col).where("repeats_earlier")
-    spans = stored(passages.groupBy(F.col("row" if row_col else "doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n_words")).alias("spans")), "spans")
+    spans = stored(passages.groupBy(F.col("row" if row_col else "doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n_words")).alias("_spans")), "spans")
     kept = docs.join(broadcast_if_small(spans), docs[row_col or id_col] == spans["_id"], "left").drop("_id")
     touched = kept.mapInArrow(_cut, docs.schema)
     return touched.where("text is null or text rlike '[^ \\\\t-\\\\r]'")

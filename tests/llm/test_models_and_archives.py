@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareflow.llm import arc, classifier, html_text, nearest
+from fareflow.llm.queries import archived_pages
 
 
 def test_nearest_vectors(spark):
@@ -95,3 +96,14 @@ def test_arc_to_warc_round_trip(spark, tmp_path):
     assert got[1].refers_to_id == got[2].refers_to_id == got[5].record_id and got[1].warc_date == "2001-02-03T04:05:06Z"
     with pytest.raises(ValueError, match="cut short"):
         list(arc.arc_records(b"http://a 1.2.3.4 2001 text/html 9\nshort"))
+
+
+def test_pages_archived_twice_give_a_record_each(spark):
+    head = b"1 0 Tests\n%s\n\n" % " ".join(arc.ARC_FIELDS[1]).encode()
+    data = b"filedesc://t.arc 0.0.0.0 2001 text/plain %d\n%s" % (len(head), head)
+    for i in (1, 1, 2, 2):
+        block = b"HTTP/1.0 200 OK\r\nX-Page-Id: %d\r\n\r\n" % i + b"a" * 2000
+        data += b"http://a.example/%d 1.2.3.4 20010203040506 text/html %d\n%s\n" % (i, len(block), block)
+    got = archived_pages(spark.createDataFrame([("t.arc", bytearray(data))], "path string, content binary")).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in got if r.record_type == "revisit") == [(1, "revisit", 2)] * 2 + [(2, "revisit", 2)]
+    assert [(r.page_id, r.refers_to) for r in got if r.record_type == "response"] == [(2, None)]

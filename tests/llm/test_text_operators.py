@@ -190,3 +190,11 @@ def test_packed_ids_round_trip(spark, docs, rows, tmp_path):
         want = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert (r.doc_id, r.start, r.ids) == (i, start, want)
         start += len(want)
+
+
+def test_columns_with_names_of_intermediate_results(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, f"a b {text}", "s", "x", "y", "z"), (2, f"{text} c d", "s", "x", "y", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, host_rejected string, spans string, slot string")
+    for out in (quality_rules.judge_documents(docs), repeated_passages.remove_repeats(docs), mixing.mixed_documents(docs)):
+        assert {(r.host_rejected, r.spans, r.slot) for r in out.collect()} == {("x", "y", "z")}
