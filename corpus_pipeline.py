@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm import bpe, jaccard_join, mixing, quality_rules, repeated_passages
-from fareflow.llm.common import stored
+from fareflow.llm.common import discard, stored
 from fareflow.llm.queries import encoded_documents
 
 
@@ -69,6 +69,9 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of ``data_dir``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    finished: list[DataFrame] = []
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        discard(*finished)
+        finished = [docs]
     return STAGES[-1][1](spark, docs, data_dir)

@@ -203,6 +203,8 @@ def fit_lasso(
             w[j] = new
         if max_delta <= tol * max(1.0, float(np.max(np.abs(w)))):
             break
+    else:
+        raise RuntimeError(f"lasso with penalty {alpha} still moves by {max_delta} after {max_iter} sweeps")
     return LinearFit(tuple(columns), w, float(ybar - mu @ w), alpha=float(alpha))
 
 

@@ -58,7 +58,8 @@ def travel_speeds(trips: DataFrame, ends: DataFrame) -> DataFrame:
     Trips that end when they start, or earlier, are left out; slow ones are not.
     """
     ended = ends.select(F.col("row_no").alias("trip_id"), "dropoff_datetime").dropDuplicates(["trip_id"])
-    took = (F.unix_micros(F.to_utc_timestamp("dropoff_datetime", "UTC")) - F.unix_micros(F.to_utc_timestamp("pickup_datetime", "UTC"))) / 60e6
+    # Both are wall-clock times, so their difference must not pass through the session's zone.
+    took = F.expr("cast(cast(dropoff_datetime - pickup_datetime as interval second) as decimal(18, 6))").cast("double") / 60
     timed = trips.join(ended, "trip_id").withColumn("minutes", took).where("minutes > 0")
     timed = timed.withColumn("estimate", eta_expr(F.col("dist_travel_km"), F.col("is_rush_hour")))
     measures = {

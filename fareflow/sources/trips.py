@@ -88,6 +88,10 @@ def conform(df: DataFrame, schema: T.StructType, aliases: dict | None = None) ->
     return df.select(*exprs)
 
 
+# A number as exports write it, with white space around it or none.
+NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _typed(name: str, kind: T.DataType) -> Column:
     """A text column as ``kind``, with missing values null and an error for unreadable ones."""
     c = F.col(f"`{name}`")
@@ -95,7 +99,9 @@ def _typed(name: str, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         return known.alias(name)
     bad = F.raise_error(F.concat(F.lit(f"column {name!r} holds text that is no {kind.simpleString()}: "), known))
-    return F.when(known.isNull(), None).otherwise(F.coalesce(known.try_cast(kind), bad.cast(kind))).alias(name)
+    # A cast alone would also take spellings of programming languages, such as 12d.
+    number = F.when(known.rlike(NUMBER), known.try_cast(kind))
+    return F.when(known.isNull(), None).otherwise(F.coalesce(number, bad.cast(kind))).alias(name)
 
 
 def ingest_raw_trips(df: DataFrame) -> DataFrame:

@@ -104,6 +104,13 @@ def test_lasso_optimality(prepared, numpy_train):
     assert abs(r.mean()) < 1e-8
 
 
+def test_lasso_that_does_not_settle_is_an_error(prepared):
+    data, _ = prepared
+    moments = linear.compute_moments(data.scaler.transform(data.train))
+    with pytest.raises(RuntimeError, match="2 sweeps"):
+        linear.fit_lasso(moments, 0.01, max_iter=2)
+
+
 def test_lasso_cv_table(spark, prepared):
     data, _ = prepared
     from fareflow.models.prepare import fold_expr

@@ -35,6 +35,25 @@ def test_travel_speeds_leave_out_reversed_clocks(spark):
     assert (row.trips, row.assumed_kmh, row.median_kmh, row.median_minutes, row.median_estimate, row.median_abs_error) == (1, 24.0, 12.0, 60.0, 30.0, 30.0)
 
 
+def test_travel_speeds_do_not_depend_on_the_session_zone(spark):
+    # Clocks in New York jumped from two to three that night; wall-clock times didn't.
+    trips = spark.createDataFrame([(1, dt.datetime(2015, 3, 8, 1, 50), 0, 1, 1, 12.0)], "trip_id long, pickup_datetime timestamp_ntz, is_rush_hour long, hour long, is_weekend long, dist_travel_km double")
+    ends = spark.createDataFrame([(1, dt.datetime(2015, 3, 8, 3, 10))], "row_no long, dropoff_datetime timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert reports.travel_speeds(trips, ends).first().median_minutes == 80.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("text", ["12d", "0x1F", "1_000", "twelve"])
+def test_text_that_is_no_number_fails_by_column(spark, tmp_path, text):
+    (tmp_path / "trips.csv").write_text(f"key,fare_amount,pickup_datetime,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,passenger_count,row_no\nk,{text},,1.5e1, 2 ,-.5,+3.,1,1\n")
+    with pytest.raises(Exception, match="fare_amount"):
+        read_raw_trips(spark, str(tmp_path / "trips.csv"), "csv").collect()
+
+
 def test_travel_speeds_hold_no_group_in_one_task(spark):
     t = dt.datetime(2018, 1, 6, 12)
     trips = spark.createDataFrame([(i, t, 1, 12, 1, float(i)) for i in range(1, 5)], "trip_id long, pickup_datetime timestamp_ntz, is_rush_hour long, hour long, is_weekend long, dist_travel_km double")
