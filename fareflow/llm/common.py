@@ -7,7 +7,7 @@ from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.session import new_work_dir
@@ -39,6 +39,15 @@ def discard(*tables: DataFrame) -> None:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished jobs now.
+
+    It does so once the driver's JVM has collected their plans, which may
+    otherwise take until long after the next large shuffles.
+    """
+    spark._jvm.System.gc()
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values so that equal bits no longer mean near values."""
     x = x ^ (x >> _SHIFT)

@@ -10,9 +10,10 @@ signature, for certain, and unrelated ones practically never do.
 
 Documents with a shared signature are then compared exactly. Equal sets are
 one node from the start. Each bucket has a pivot, the member that shares most
-buckets with others (the text that the others were made from), and every member
-is compared with it. Two members that may link although the pivot doesn't join
-them must differ from the pivot in the same shingles: were x not similar to the
+buckets with others (the text that the others were made from), and every text
+is compared with the best of its pivots. Where a bucket's members are still
+apart, all texts around it are compared with one common pivot. Two of them that
+may link although the pivot doesn't join them must differ from it in the same shingles: were x not similar to the
 pivot and b had few of x's differences, x and b would be further apart than x
 and the pivot. So only members that share one of the first few differences, in
 an order common to all, are compared with each other. A group of a thousand near
@@ -31,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import connected_components, discard, list_column, mix64, stored, text_slices
+from fareflow.llm.common import connected_components, discard, free_shuffles, list_column, mix64, stored, text_slices
 from fareflow.operators.joins import broadcast_if_small
 
 # Random odd 64-bit numbers: one for each word of a shingle (as many as the longest shingle).
@@ -189,6 +190,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, places: DataFrame, width: int,
     met = met.repartition("b", "slice").sortWithinPartitions("b", "slice", F.col("a") != F.col("b"))
     out = stored(met.mapInArrow(partial(_measured, width=width, percent=percent), "a long, b long, linked boolean, most int, n_diffs int, diffs array<long>"), "met")
     discard(sent)
+    free_shuffles(pairs.sparkSession)
     return out
 
 
@@ -218,6 +220,17 @@ def _pivot_pairs(buckets: DataFrame) -> DataFrame:
     return pivots.where("print <> pivot.print").select(F.col("print").alias("a"), F.col("pivot.print").alias("b"), F.col("pivot.reach").alias("reach")).distinct()
 
 
+def _common_pivots(pairs: DataFrame) -> DataFrame:
+    """One pivot for all texts that hang together by pairs: (a, b) with the pivot as b.
+
+    What two texts differ in from a third tells whether they may link, whichever
+    the third is. So it need not share a bucket with both.
+    """
+    nodes = connected_components(pairs)
+    firsts = pairs.join(nodes, pairs.a == nodes.node).groupBy("component").agg(F.max(F.struct("reach", "b"))["b"].alias("b"))
+    return nodes.join(firsts, "component").where("node <> b").select(F.col("node").alias("a"), "b")
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id.
 
@@ -233,6 +246,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     signed = given.mapInArrow(partial(_sign, width=width, percent=percent), kinds)
     signed = signed.withColumn("low", F.min("print").over(bucket)).withColumn("high", F.max("print").over(bucket))
     signed = stored(signed.where("document is not null or low <> high").select("signature", "print", "document"), "signatures")
+    free_shuffles(docs.sparkSession)
     prints = signed.where("document is not null").select("document.*", "print")
     buckets = signed.where("document is null").select("signature", "print").distinct()
     places = prints.where("n_shingles > 0").groupBy("print").agg(F.min(F.struct("doc_id", "text_key")).alias("place")).select("print", "place.*")
@@ -242,11 +256,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nearest = pairs.groupBy("a").agg(F.max(F.struct("reach", "b")).alias("best")).select("a", "best.b")
     met = _compared(nearest, given, places, width, percent)
     labels = connected_components(met.where("linked").select("a", "b")).withColumnRenamed("node", "print")
-    # Buckets whose members are one group by now need no more; in the others each text meets every pivot.
+    # Buckets whose members are one group by now need no more. All texts of the others that
+    # hang together by such buckets meet one pivot, which tells those apart that may still link.
     grouped = buckets.join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
     still = grouped.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket)).where("low <> high")
-    rest = stored(_pivot_pairs(still.select("signature", "print")).select("a", "b"), "pairs")
-    done = [pairs, met, rest]
+    open_pairs = stored(_pivot_pairs(still.select("signature", "print")), "pairs")
+    rest = stored(_common_pivots(open_pairs), "pairs")
+    done = [pairs, met, open_pairs, rest]
     if not rest.isEmpty():
         more = _compared(rest.join(nearest, ["a", "b"], "left_anti"), given, places, width, percent)
         known = met.join(rest, ["a", "b"], "left_semi").union(more)
