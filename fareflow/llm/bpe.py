@@ -23,7 +23,7 @@ from fareflow.llm.common import list_column, text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Most entries of a task's memory of encoded words and chunks; when full, it starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 MOST_CHUNKS = 30_000
 RUN_WORDS = 2000  # new words that are encoded as one text
 CHUNK_BITS = 11  # chunks of about 2 KB

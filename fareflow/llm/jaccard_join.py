@@ -166,7 +166,7 @@ def _measured(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
                 )
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, places: DataFrame, width: int, percent: int, keep: tuple[str, ...] = ("a", "b", "linked", "most", "n_diffs", "diffs")) -> DataFrame:
     """Compare text a of each pair with its pivot b, and keep the first of their differences.
 
     ``places`` says for the fingerprint of each set which row of ``texts`` has
@@ -188,7 +188,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, places: DataFrame, width: int,
     same = F.col("x.doc_id").eqNullSafe(F.col("y.doc_id")) & (F.col("x.text_key") == F.col("y.text_key"))
     met = texts.alias("x").join(y, same).select("b", "slice", F.col("print").alias("a"), "text")
     met = met.repartition("b", "slice").sortWithinPartitions("b", "slice", F.col("a") != F.col("b"))
-    out = stored(met.mapInArrow(partial(_measured, width=width, percent=percent), "a long, b long, linked boolean, most int, n_diffs int, diffs array<long>"), "met")
+    out = stored(met.mapInArrow(partial(_measured, width=width, percent=percent), "a long, b long, linked boolean, most int, n_diffs int, diffs array<long>").select(*keep), "met")
     discard(sent)
     free_shuffles(pairs.sparkSession)
     return out
@@ -271,7 +271,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         others = _beside_pivots(known, labels, percent)
         done += [more, others]
         if not others.isEmpty():
-            beside = _compared(others, given, places, width, percent)
+            beside = _compared(others, given, places, width, percent, keep=("a", "b", "linked"))
             labels = connected_components(links.union(beside.where("linked").select("a", "b"))).withColumnRenamed("node", "print")
             done.append(beside)
 
