@@ -52,8 +52,8 @@ def daily_quote_report(log: DataFrame, ride_types: DataFrame) -> DataFrame:
     return days.join(labels, "ride_type", "left").select("day", "ride_type", "label", "quotes", "total_fare", "avg_fare", "total_km", "rush_quotes")
 
 
-def travel_speeds(trips: DataFrame, ends: DataFrame) -> DataFrame:
-    """True speeds and durations by hour next to those that arrival estimates assume.
+def timed_trips(trips: DataFrame, ends: DataFrame) -> DataFrame:
+    """Trips with their true ``minutes`` and the ``estimate`` from assumed speeds.
 
     Trips that end when they start, or earlier, are left out; slow ones are not.
     """
@@ -61,7 +61,15 @@ def travel_speeds(trips: DataFrame, ends: DataFrame) -> DataFrame:
     # Both are wall-clock times, so their difference must not pass through the session's zone.
     took = F.expr("cast(cast(dropoff_datetime - pickup_datetime as interval second) as decimal(18, 6))").cast("double") / 60
     timed = trips.join(ended, "trip_id").withColumn("minutes", took).where("minutes > 0")
-    timed = timed.withColumn("estimate", eta_expr(F.col("dist_travel_km"), F.col("is_rush_hour")))
+    return timed.withColumn("estimate", eta_expr(F.col("dist_travel_km"), F.col("is_rush_hour")))
+
+
+def travel_speeds(trips: DataFrame, ends: DataFrame) -> DataFrame:
+    """True speeds and durations by hour next to those that arrival estimates assume.
+
+    It covers the trips of ``timed_trips``.
+    """
+    timed = timed_trips(trips, ends)
     measures = {
         "rush": F.col("is_rush_hour"),
         "median_kmh": F.col("dist_travel_km") / F.col("minutes") * 60,
