@@ -22,7 +22,6 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A host is rejected when its shrunk failure rate exceeds this.
 MAX_HOST_FAILURE_RATE = 0.8
-_POSITION_BITS = 24
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
@@ -43,32 +42,24 @@ def text_metrics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     themselves too much. A null or blank text has zero of everything and fails.
     Columns of ``docs`` with these names are replaced.
 
-    Repeated windows are found by sorting one long per window: a hash above, the
-    word's position below. Neighbours with equal hashes are compared by their
-    actual words.
+    Repeated windows are found by sorting the windows' hashes with their positions.
+    Neighbours with equal hashes are compared by their actual words.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")
     out = docs.drop(*METRICS).withColumn("_words", words).withColumn("n_words", F.size("_words").cast("long"))
-    low = (1 << _POSITION_BITS) - 1
     window = F.transform(
         F.expr("slice(_words, 1, greatest(size(_words) - 2, 0))"),
-        lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")),
+        lambda w, i: F.struct(F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("hash"), i.alias("at")),
     )
     out = out.withColumn("_sorted", F.sort_array(window))
 
     def same(x: Column, y: Column) -> Column:
-        p, q = (x.bitwiseAND(F.lit(low))).cast("int"), (y.bitwiseAND(F.lit(low))).cast("int")
-        return F.coalesce(
-            (F.shiftright(x, _POSITION_BITS) == F.shiftright(y, _POSITION_BITS))
-            & (F.get("_words", p) == F.get("_words", q))
-            & (F.get("_words", p + 1) == F.get("_words", q + 1))
-            & (F.get("_words", p + 2) == F.get("_words", q + 2)),
-            F.lit(False),
-        )
+        equal = [F.get("_words", x["at"] + k) == F.get("_words", y["at"] + k) for k in range(3)]
+        return F.coalesce((x["hash"] == y["hash"]) & equal[0] & equal[1] & equal[2], F.lit(False))
 
     repeated = F.filter("_sorted", lambda x, i: same(x, F.get("_sorted", i + 1)) | same(x, F.get("_sorted", i - 1)))
-    out = out.withColumn("_repeated", F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.lit(low)))))
+    out = out.withColumn("_repeated", F.sort_array(F.transform(repeated, lambda x: x["at"])))
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "")
     out = out.withColumn("_lines", lines)
     return (
