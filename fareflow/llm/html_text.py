@@ -46,6 +46,8 @@ PATH_WIDTH, WORD_WIDTH, HIDDEN = 96, 32, 12
 MOST_PAGES = 200
 VARIANTS = 2
 STEPS = 160
+# Blocks, padding included, that are scored at once; a longer page is scored alone.
+MOST_PADDED = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -129,11 +131,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _lstm(x: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states of (steps, pages, inputs), and what going back needs."""
-    steps, n, _ = x.shape
-    h, c = np.zeros((n, HIDDEN), x.dtype), np.zeros((n, HIDDEN), x.dtype)
-    inputs, out, kept = x @ w, np.empty((steps, n, HIDDEN), x.dtype), []
+def _lstm(inputs: np.ndarray, u: np.ndarray, learning: bool = True) -> tuple[np.ndarray, list]:
+    """Hidden states for (steps, pages, weighted inputs), and when learning, what going back needs."""
+    steps, n, _ = inputs.shape
+    h, c = np.zeros((n, HIDDEN), inputs.dtype), np.zeros((n, HIDDEN), inputs.dtype)
+    out, kept = np.empty((steps, n, HIDDEN), inputs.dtype), []
     for t in range(steps):
         z = inputs[t] + h @ u
         gates, new = _sigmoid(z[:, : 3 * HIDDEN]), np.tanh(z[:, 3 * HIDDEN :])
@@ -143,7 +145,8 @@ def _lstm(x: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, list
         bent = np.tanh(c)
         h = o * bent
         out[t] = h
-        kept.append((i, f, o, new, before, bent, last))
+        if learning:
+            kept.append((i, f, o, new, before, bent, last))
     return out, kept
 
 
@@ -174,6 +177,15 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return x, np.take_along_axis(x, turn[:, :, None], 0), turn
 
 
+def _states(pages: list[np.ndarray], w: np.ndarray, u: np.ndarray) -> list[np.ndarray]:
+    """Hidden states of each page's blocks, read from the first to the last."""
+    inputs = np.zeros((max(map(len, pages)), len(pages), w.shape[1]), w.dtype)
+    for k, p in enumerate(pages):
+        inputs[: len(p), k] = p @ w
+    found, _ = _lstm(inputs, u, learning=False)
+    return [found[: len(p), k] for k, p in enumerate(pages)]
+
+
 @dataclass
 class Labeller:
     """Weights: forward and backward input and recurrent matrices, and the output's."""
@@ -183,16 +195,19 @@ class Labeller:
     def chances(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """For each page's blocks, the probability of being main text."""
         out: list[np.ndarray] = [np.empty(0)] * len(pages)
-        order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), 256):
-            group = order[start : start + 256]
-            x, back, turn = _padded([pages[i] for i in group])
-            w, u, w2, u2, v = self.weights
-            ahead, _ = _lstm(x, w, u)
-            behind = np.take_along_axis(_lstm(back, w2, u2)[0], turn[:, :, None], 0)
-            p = _sigmoid(np.concatenate([ahead, behind], axis=2) @ v[:-1] + v[-1])
-            for k, i in enumerate(group):
-                out[i] = p[: len(pages[i]), k]
+        w, u, w2, u2, v = self.weights
+        group: list[int] = []
+        # Longest first, so that a group is padded to the length of its first page.
+        order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: -len(pages[i]))
+        for at, i in enumerate(order, 1):
+            group.append(i)
+            if at < len(order) and (len(group) + 1) * len(pages[group[0]]) <= MOST_PADDED:
+                continue
+            ahead = _states([pages[k] for k in group], w, u)
+            behind = _states([pages[k][::-1] for k in group], w2, u2)
+            for k, a, b in zip(group, ahead, behind, strict=True):
+                out[k] = _sigmoid(a @ v[:HIDDEN] + b[::-1] @ v[HIDDEN:-1] + v[-1])
+            group = []
         return out
 
 
@@ -213,8 +228,8 @@ def train(pages: list[list[Block]], seed: int = 5) -> Labeller:
         for k, (_, y) in enumerate(chosen):
             want[: len(y), k], real[: len(y), k] = y, 1
         w, u, w2, u2, v = weights
-        ahead, kept = _lstm(x, w, u)
-        behind, kept2 = _lstm(back, w2, u2)
+        ahead, kept = _lstm(x @ w, u)
+        behind, kept2 = _lstm(back @ w2, u2)
         both = np.concatenate([ahead, np.take_along_axis(behind, turn[:, :, None], 0)], axis=2)
         error = (_sigmoid(both @ v[:-1] + v[-1]) - want) * real / real.sum()
         grads_v = np.append(np.tensordot(error, both, ((0, 1), (0, 1))), error.sum())
@@ -246,7 +261,11 @@ def varied(page: list[Block], rng: np.random.Generator) -> list[Block]:
 def train_on(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = MOST_PAGES) -> Labeller:
     """Train on at most ``most`` pages, chosen by a hash of their ids."""
     rows = pages.where(F.length(html_col) > 0).select(F.xxhash64(id_col).alias("h"), F.col(id_col).alias("id"), F.col(html_col).alias("html"))
-    return train([blocks_of(r.html) for r in rows.orderBy("h", "id").limit(most).collect()])
+    # Hashes alone are sorted first, so that only chosen pages leave their tasks.
+    chosen = [r.h for r in rows.select("h").orderBy("h").limit(most).collect()]
+    if not chosen:
+        return train([])
+    return train([blocks_of(r.html) for r in rows.where(F.col("h") <= chosen[-1]).orderBy("h", "id").limit(most).collect()])
 
 
 def main_text(pages: DataFrame, labeller: Labeller, id_col: str = "page_id", html_col: str = "html", keep: Sequence[str] = ()) -> DataFrame:

@@ -71,6 +71,32 @@ def test_main_text_of_pages(spark):
         assert got[i] == f"Title {i}\n\nOne & two three\n\nFour <five>"
 
 
+def test_pages_are_labelled_alike_alone_and_together(monkeypatch):
+    rng = np.random.default_rng(2)
+    labeller = html_text.train([html_text.blocks_of(PAGE.format(n=i, tag="main")) for i in range(3)])
+    pages = [rng.random((n, html_text.PATH_WIDTH + html_text.WORD_WIDTH + 2), np.float32) for n in (5, 0, 40, 1, 17)]
+    together = labeller.chances(pages)
+    # A plain pass over one page, in both directions.
+    w, u, w2, u2, v = labeller.weights
+    for page, got in zip(pages, together, strict=True):
+        if len(page):
+            ahead, _ = html_text._lstm((page @ w)[:, None], u)
+            behind, _ = html_text._lstm((page[::-1] @ w2)[:, None], u2)
+            want = 1 / (1 + np.exp(-(np.concatenate([ahead[:, 0], behind[::-1, 0]], axis=1) @ v[:-1] + v[-1])))
+            np.testing.assert_allclose(got, want, rtol=1e-4)
+    monkeypatch.setattr(html_text, "MOST_PADDED", 10)
+    for a, b in zip(labeller.chances(pages), together, strict=True):
+        np.testing.assert_allclose(a, b, rtol=1e-4)
+
+
+def test_training_pages_may_repeat_or_lack(spark):
+    pages = [(i % 7, PAGE.format(n=i % 7, tag="main")) for i in range(21)] + [(None, "<p>x"), (8, None), (9, "")]
+    df = spark.createDataFrame(pages, "page_id long, html string")
+    again = [html_text.train_on(df.repartition(n), most=10).weights for n in (1, 5)]
+    assert all(np.array_equal(a, b) for a, b in zip(*again, strict=True))
+    assert html_text.main_text(df.limit(0), html_text.train_on(df.limit(0))).count() == 0
+
+
 def test_text_after_self_closed_and_custom_tags():
     html = '<p>One <svg class="icon"/>two</p><title-bar>Three</title-bar><object-list>Four</object-list><svg><text>unseen</text></svg><p>Five</p>'
     assert [b.text for b in html_text.blocks_of(html)] == ["One two", "Three", "Four", "Five"]
