@@ -18,7 +18,7 @@ from fareflow.config import COORDINATE_COLUMNS, DISTANCE_MAX_KM
 from fareflow.operators.cleaning import default_recipe, distance_step
 from fareflow.operators.cleaning import definitely as cleaning_definitely
 from fareflow.operators.features import trip_distance
-from fareflow.operators.quantiles import counted_values, quantiles
+from fareflow.operators.quantiles import QUARTILES, bracketed, brackets, counted_values, quantiles
 from fareflow.operators.summaries import NUMERIC_TYPES, numeric_columns
 
 DESCRIBE_DEFAULT = ("fare_amount", "passenger_count", *COORDINATE_COLUMNS)
@@ -227,19 +227,21 @@ def describe_columns(
         return spark.createDataFrame([], schema)
     # Long form (pos, value) so one grouped aggregate serves every column.
     stacked = _stacked(df, names)
-    present = stacked.where(F.col("v").isNotNull())
     moments = stacked.groupBy("pos").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
+        (F.percentile_approx("v", list(QUARTILES), accuracy) if approx else brackets("v")).alias("q"),
     )
-    q = _quartiles_by_pos(present, approx, accuracy)
+    if not approx:
+        # One row per column. Kept, because the second pass relies on these very brackets.
+        moments = spark.createDataFrame(moments.collect(), moments.schema)
+        moments = moments.drop("q").join(_exact_quartiles(stacked, moments), "pos", "left")
     all_pos = spark.createDataFrame(list(enumerate(names)), "pos int, column_name string")
     return (
         all_pos.join(moments, "pos", "left")
-        .join(q, "pos", "left")
         .orderBy("pos")
         .select(
             "column_name",
@@ -272,11 +274,11 @@ def _stacked(df: DataFrame, names: Sequence[str]) -> DataFrame:
     ).select("s.pos", "s.v")
 
 
-def _quartiles_by_pos(present: DataFrame, approx: bool, accuracy: int) -> DataFrame:
-    """Quartiles per ``pos`` of non-missing (pos, v) rows, exact or approximate."""
-    if approx:
-        return present.groupBy("pos").agg(F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"))
-    return quantiles(counted_values(present, "pos", "v"), "pos", "v")
+def _exact_quartiles(stacked: DataFrame, found: DataFrame) -> DataFrame:
+    """Quartiles ``q`` per ``pos`` of (pos, v) rows; ``found`` has each column's ``count`` and brackets ``q``."""
+    near = F.broadcast(found.select("pos", "count", F.col("q").alias("ends")))
+    narrow = bracketed(stacked.where(F.col("v").isNotNull()).join(near, "pos"), "v", "ends", "count")
+    return quantiles(counted_values(narrow, "pos", "v"), "pos", "v").select("pos", "q")
 
 
 def _quartiles(df: DataFrame, names: Sequence[str], approx: bool, accuracy: int) -> DataFrame:
@@ -284,8 +286,12 @@ def _quartiles(df: DataFrame, names: Sequence[str], approx: bool, accuracy: int)
     spark = df.sparkSession
     if not names:
         return spark.createDataFrame([], "column_name string, p25 double, p50 double, p75 double")
-    present = _stacked(df, names).where(F.col("v").isNotNull())
-    q = _quartiles_by_pos(present, approx, accuracy)
+    stacked = _stacked(df, names)
+    if approx:
+        q = stacked.groupBy("pos").agg(F.percentile_approx("v", list(QUARTILES), accuracy).alias("q"))
+    else:
+        found = stacked.groupBy("pos").agg(F.count("v").alias("count"), brackets("v").alias("q"))
+        q = _exact_quartiles(stacked, df.sparkSession.createDataFrame(found.collect(), found.schema))
     pos = spark.createDataFrame(list(enumerate(names)), "pos int, column_name string")
     return pos.join(q, "pos").select(
         "column_name",
