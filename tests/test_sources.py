@@ -68,3 +68,19 @@ def test_quoting_with_absent_model_fails_clearly(spark, small_dir):
     log = QuoteLog(spark, [], os.path.join(work, "log"))
     with pytest.raises(ModelNotFoundError, match="Gradient Boosting"):
         quoting.run_quote_trips_from_store(spark, small_dir, os.path.join(work, "store"), log, "s", os.path.join(work, "q"))
+
+
+def test_appends_follow_claimed_ids_without_reading_the_log(spark, tmp_path, monkeypatch):
+    quote = "1D as pickup_lat, 1D as pickup_lon, 1D as dropoff_lat, 1D as dropoff_lon, timestamp_ntz'2020-01-01' as pickup_datetime, 1L as passenger_count, 'x' as ride_type, 1D as dist_travel_km, 0L as is_weekend, 0L as is_rush_hour, 'm' as model_name, double(id) as predicted_fare"
+    quotes = {n: spark.range(n).selectExpr("id as at", *quote.split(", ")) for n in (0, 2, 3, 5)}
+    base = str(tmp_path / "base")
+    spark.range(7).selectExpr("id", *quote.split(", "), "timestamp'2020-01-01' as created_at").write.parquet(base)
+    log = QuoteLog(spark, [base], str(tmp_path / "log"))
+    assert [log.append(quotes[n], segment, ["at"]) for n, segment in ((3, "a"), (0, "none"), (5, "b@1"))] == [3, 0, 5]
+    monkeypatch.setattr(log, "read", None)
+    monkeypatch.setattr(log, "_segments", lambda names: None if not names else pytest.fail("reads segments"))
+    assert log.append(quotes[2], "b@1", ["at"]) == 2  # a retry with fewer rows
+    assert log.append(quotes[2], "c", ["at"]) == 2
+    again = QuoteLog(spark, [base], str(tmp_path / "log"))
+    assert sorted(r.id for r in again.read().select("id").collect()) == list(range(14))
+    assert again.max_id() == 13
