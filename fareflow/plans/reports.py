@@ -33,9 +33,12 @@ def area_flows(trips: DataFrame) -> DataFrame:
     names = ("pickup_lat_cell", "pickup_lon_cell", "dropoff_lat_cell", "dropoff_lon_cell")
     inside = trips.where(in_service_area_expr(*ends))
     cells = [F.floor(F.col(c) * CELLS_PER_DEGREE).cast("bigint").alias(n) for c, n in zip(ends, names, strict=True)]
-    return inside.groupBy(*cells).agg(
-        F.count(F.lit(1)).alias("trips"), F.median("fare_amount").alias("median_fare"), F.avg("dist_travel_km").alias("avg_km")
-    )
+    km = F.sum("dist_travel_km").alias("km"), F.count("dist_travel_km").alias("n_km")
+    # Counted by fare first, so that no task holds all fares of a busy pair of cells.
+    fares = counted_values(inside.withColumn("cells", F.struct(*cells)), "cells", "fare_amount", *km)
+    totals = fares.groupBy("cells").agg(F.sum("copies").alias("trips"), (F.sum("km") / F.nullif(F.sum("n_km"), F.lit(0))).alias("avg_km"))
+    medians = quantiles(fares.where("fare_amount is not null"), "cells", "fare_amount", (0.5,)).select("cells", F.get("q", F.lit(0)).alias("median_fare"))
+    return totals.join(medians, "cells", "left").select("cells.*", "trips", "median_fare", "avg_km")
 
 
 def daily_quote_report(log: DataFrame, ride_types: DataFrame) -> DataFrame:

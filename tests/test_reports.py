@@ -25,6 +25,9 @@ def test_area_flows(spark):
     trips = spark.createDataFrame(rows, "pickup_latitude double, pickup_longitude double, dropoff_latitude double, dropoff_longitude double, fare_amount double, dist_travel_km double")
     (row,) = reports.area_flows(trips).collect()
     assert (row.pickup_lat_cell, row.pickup_lon_cell, row.trips, row.median_fare, row.avg_km) == (4064, -7379, 2, 2.5, 2.0)
+    (row,) = reports.area_flows(trips.withColumn("fare_amount", F.expr("nullif(fare_amount, 4)"))).collect()
+    assert (row.trips, row.median_fare) == (2, 1.0)
+    assert reports.area_flows(trips.where("fare_amount = 9")).count() == 0
 
 
 def test_travel_speeds_leave_out_reversed_clocks(spark):
