@@ -5,8 +5,9 @@ shingles is at least a given percentage. Two such sets of similar size differ
 in a bounded number of shingles. So the shingle domain is cut into more parts
 than there can be differences, arranged in groups, and every subset of a
 group's parts that leaves one part out gives a signature: the hash of the
-shingles that fall into it. Sets that are similar enough share at least one
-signature, for certain, and unrelated ones practically never do.
+shingles that fall into it. Sets that are similar enough share several
+signatures, for certain. So each set leaves out some that most others have, and
+unrelated texts with a passage in common practically never meet.
 
 Documents with a shared signature are then compared exactly. Equal sets are
 one node from the start. Each bucket has a pivot, the member that shares most
@@ -41,6 +42,8 @@ WORD_FACTORS = mix64(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4
 MOST_BROADCAST_ROWS = 500_000
 # Texts that are compared with one pivot in one go.
 TEXTS_A_SLICE = 2000
+# One spare group of parts for so many that are needed. More of them cost signatures, but tell more texts apart.
+SPARE = 4
 
 
 def shingle_set(text: str | bytes | None, width: int) -> np.ndarray:
@@ -71,13 +74,22 @@ def size_bands(percent: int, largest: int) -> list[int]:
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """PartEnum signatures of one set, for pairs in which it is the smaller or the larger."""
+    return spared_signatures(shingles, percent)[0]
+
+
+def spared_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of one set, each with its ``spare``.
+
+    Of the set's signatures with the same ``spare`` so many may be left out, if
+    all sets leave out those that come first in one order.
+    """
     n = len(shingles)
     ends = size_bands(percent, n)
     own = len(ends) - 2
     half = mix64(shingles + np.uint64(0x632BE59BD9B4E019))
     low, high = (half & np.uint64(0xFFFFFFFF)).astype(float), (half >> np.uint64(32)).astype(float)
     place = (shingles >> np.uint64(32)).astype(np.uint64)
-    out = []
+    out, spares = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
     for band in (own - 1, own):  # as the larger set of a pair, then as the smaller
         if band < 0:
             continue
@@ -86,9 +98,9 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets can link, and those are one node already
         parts = 3 if differences < 12 else 2
         # At most one differing part is left out of a subset, so a group stands one difference.
-        # spare groups: that many may agree on nothing but emptiness.
+        # Similar sets share a signature in one group and in all spare ones, at least.
         groups = differences // 2 + 1
-        spare = 1 + groups // 12
+        spare = 1 + groups // SPARE
         groups += spare
         part = ((place * np.uint64(groups * parts)) >> np.uint64(32)).astype(np.int64)
         sums = np.stack([np.bincount(part, x, groups * parts).astype(np.uint64).reshape(groups, parts) for x in (low, high)])
@@ -98,9 +110,11 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         empty = np.stack([counts[:, s].sum(axis=1) == 0 for s in subsets], axis=1)
         label = np.arange(groups * len(subsets), dtype=np.uint64).reshape(groups, -1) + np.uint64((band + 1) << 40)
         found = mix64(mix64(chosen[0] + label * np.uint64(0x9E3779B97F4A7C15)) + chosen[1] * np.uint64(0xC2B2AE3D27D4EB4F))
-        # Sets that agree only on empty subsets do so in over `spare` groups, both of them.
-        out.append(found[~empty] if empty.any(axis=1).sum() <= spare else found.ravel())
-    return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
+        # Empty subsets are the first to leave out, as they tell the least.
+        left = spare - int(empty.any(axis=1).sum())
+        out.append(found[~empty] if left >= 0 else found.ravel())
+        spares.append(np.full(len(out[-1]), max(left, 0), np.int32))
+    return np.concatenate(out).view(np.int64), np.concatenate(spares)
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -114,7 +128,7 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
     rows = 0
     with np.errstate(over="ignore"):
         for batch in text_slices(batches, "text"):
-            sizes, prints, owners, signs = [], [], [], []
+            sizes, prints, owners, signs, spares = [], [], [], [], []
             for text in batch.column("text").cast(pa.large_binary()).to_pylist():
                 s = shingle_set(text, width)
                 f = fingerprint(s) if len(s) else None
@@ -122,17 +136,19 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
                 prints.append(f)
                 # A copy met before in this task needs no signatures of its own.
                 if f is not None and f not in seen:
-                    signs.append(signatures(s, percent))
-                    owners.append(np.full(len(signs[-1]), f))
+                    found, spare = spared_signatures(s, percent)
+                    signs.append(found)
+                    spares.append(spare)
+                    owners.append(np.full(len(found), f))
                     seen.add(f)
             details = pa.StructArray.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64())], ["doc_id", "text_key", "n_shingles"])
             # Documents travel with the signatures, spread evenly by their place in the task.
             spread = mix64(np.arange(rows, rows + batch.num_rows, dtype=np.uint64)).view(np.int64)
             rows += batch.num_rows
-            yield pa.record_batch([pa.array(spread), pa.array(prints, pa.int64()), details], ["signature", "print", "document"])
+            yield pa.record_batch([pa.array(spread), pa.array(prints, pa.int64()), pa.nulls(len(prints), pa.int32()), details], ["signature", "print", "spare", "document"])
             if signs:
                 found = np.concatenate(signs)
-                yield pa.record_batch([pa.array(found), pa.array(np.concatenate(owners)), pa.nulls(len(found), details.type)], ["signature", "print", "document"])
+                yield pa.record_batch([pa.array(found), pa.array(np.concatenate(owners)), pa.array(np.concatenate(spares)), pa.nulls(len(found), details.type)], ["signature", "print", "spare", "document"])
 
 
 def _measured(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -212,6 +228,17 @@ def _beside_pivots(met: DataFrame, labels: DataFrame, percent: int) -> DataFrame
     return pairs
 
 
+def _telling(signed: DataFrame) -> DataFrame:
+    """The buckets (signature, print) without the most crowded ones of each set, as many as its signatures can spare.
+
+    Similar sets share more signatures than either leaves out, and both leave
+    out the most crowded, so they still meet. Unrelated texts with a passage in
+    common mostly don't: they share few signatures, and others have those too.
+    """
+    own = Window.partitionBy("print", "spare").orderBy(F.desc("members"), "signature")
+    return signed.select("signature", "print", "spare", "members").distinct().withColumn("place", F.row_number().over(own)).where("place > spare").select("signature", "print")
+
+
 def _pivot_pairs(buckets: DataFrame) -> DataFrame:
     """Each member of a bucket with the bucket's pivot: the member that shares most buckets with others."""
     bucket = Window.partitionBy("signature")
@@ -241,14 +268,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id is never a component's id unless no document of it has one.
     """
     given = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
-    kinds = "signature long, print long, document struct<doc_id: long, text_key: long, n_shingles: long>"
+    kinds = "signature long, print long, spare int, document struct<doc_id: long, text_key: long, n_shingles: long>"
     bucket = Window.partitionBy("signature")
     signed = given.mapInArrow(partial(_sign, width=width, percent=percent), kinds)
-    signed = signed.withColumn("low", F.min("print").over(bucket)).withColumn("high", F.max("print").over(bucket))
-    signed = stored(signed.where("document is not null or low <> high").select("signature", "print", "document"), "signatures")
+    signed = signed.withColumn("low", F.min("print").over(bucket)).withColumn("high", F.max("print").over(bucket)).withColumn("members", F.count(F.lit(1)).over(bucket))
+    signed = stored(signed.where("document is not null or low <> high").select("signature", "print", "spare", "members", "document"), "signatures")
     free_shuffles(docs.sparkSession)
     prints = signed.where("document is not null").select("document.*", "print")
-    buckets = signed.where("document is null").select("signature", "print").distinct()
+    buckets = stored(_telling(signed.where("document is null")), "buckets")
     places = prints.where("n_shingles > 0").groupBy("print").agg(F.min(F.struct("doc_id", "text_key")).alias("place")).select("print", "place.*")
 
     # First each text meets the one pivot that most others share. That joins most groups.
@@ -262,18 +289,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     still = grouped.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket)).where("low <> high")
     open_pairs = stored(_pivot_pairs(still.select("signature", "print")), "pairs")
     rest = stored(_common_pivots(open_pairs), "pairs")
-    done = [pairs, met, open_pairs, rest]
+    links = met.where("linked").select("a", "b")
+    done = [buckets, pairs, met, open_pairs, rest]
     if not rest.isEmpty():
         more = _compared(rest.join(nearest, ["a", "b"], "left_anti"), given, places, width, percent)
         known = met.join(rest, ["a", "b"], "left_semi").union(more)
-        links = met.union(more).where("linked").select("a", "b")
-        labels = connected_components(links).withColumnRenamed("node", "print")
+        links = links.union(more.where("linked").select("a", "b"))
         others = _beside_pivots(known, labels, percent)
         done += [more, others]
         if not others.isEmpty():
             beside = _compared(others, given, places, width, percent, keep=("a", "b", "linked"))
-            labels = connected_components(links.union(beside.where("linked").select("a", "b"))).withColumnRenamed("node", "print")
+            links = links.union(beside.where("linked").select("a", "b"))
             done.append(beside)
+        labels = connected_components(links).withColumnRenamed("node", "print")
 
     smallest = prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
     smallest = smallest.join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
