@@ -105,6 +105,21 @@ def test_a_text_without_id_links_others(spark):
     assert Counter((r.doc_id, r.component_id) for r in got) == {(1, 1): 1, (2, 1): 1, (None, 1): 1, (3, 3): 1, (None, None): 1}
 
 
+def test_texts_with_a_passage_in_common_are_not_compared(spark, monkeypatch):
+    """Made-up texts around one passage of 40 words; two of them are near copies."""
+    rng = random.Random(4)
+    passage = words(rng, 40)
+    made = [[*words(rng, 130), *passage, *words(rng, 130)] for _ in range(60)]
+    made.append([*made[7][:20], *words(rng, 14), *made[7][34:]])
+    compared, sent = jaccard_join._compared, []
+    monkeypatch.setattr(jaccard_join, "_compared", lambda pairs, *a, **k: sent.append(pairs.count()) or compared(pairs, *a, **k))
+    texts = [(i, " ".join(t)) for i, t in enumerate(made)]
+    got = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_brute_force(texts)
+    assert {r.doc_id for r in got if r.component_id == 7} == {7, 60}
+    assert sum(sent) < 10
+
+
 def test_signatures_meet_for_every_similar_pair():
     rng = random.Random(1)
     for n in (7, 12, 30, 90, 400):
