@@ -14,10 +14,10 @@ one node from the start. Each bucket has a pivot, the member that shares most
 buckets with others (the text that the others were made from), and every text
 is compared with the best of its pivots. Where a bucket's members are still
 apart, all texts around it are compared with one common pivot. Two of them that
-may link although the pivot doesn't join them must differ from it in the same shingles: were x not similar to the
-pivot and b had few of x's differences, x and b would be further apart than x
-and the pivot. So only members that share one of the first few differences, in
-an order common to all, are compared with each other. A group of a thousand near
+may link although the pivot doesn't join them must differ from it in the same
+shingles: were x not similar to the pivot and b had few of x's differences, x and
+b would be further apart than x and the pivot. So only members that share one of
+their rarest differences are compared with each other. A group of a thousand near
 copies thus costs about a thousand comparisons, and no link is lost.
 """
 
@@ -172,29 +172,23 @@ def _measured(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
                     own[at[common]] = False
                     diffs = np.concatenate([s[~common], base[own]]).view(np.int64)
                     most = len(s) * (100 - percent) // percent
-                    shared = max(1, len(diffs) - most, len(diffs) * percent // 200 + 1 if linked else 0)
-                    rows.append((a, b, linked, most, len(diffs), diffs[: max(len(diffs) - shared + 1, 0)]))
+                    rows.append((a, b, linked, most, diffs))
             if rows:
-                a, b, linked, most, n, diffs = zip(*rows, strict=True)
+                a, b, linked, most, diffs = zip(*rows, strict=True)
                 yield pa.record_batch(
-                    [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(linked), pa.array(most, pa.int32()), pa.array(n, pa.int32()), list_column(diffs, pa.int64())],
-                    ["a", "b", "linked", "most", "n_diffs", "diffs"],
+                    [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(linked), pa.array(most, pa.int32()), list_column(diffs, pa.int64())],
+                    ["a", "b", "linked", "most", "diffs"],
                 )
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, places: DataFrame, width: int, percent: int, keep: tuple[str, ...] = ("a", "b", "linked", "most", "n_diffs", "diffs")) -> DataFrame:
-    """Compare text a of each pair with its pivot b, and keep the first of their differences.
+def _compared(pairs: DataFrame, texts: DataFrame, places: DataFrame, width: int, percent: int, keep: tuple[str, ...] = ("a", "b", "linked", "most", "diffs")) -> DataFrame:
+    """Compare text a of each pair with its pivot b, and keep the shingles that only one of them has.
 
     ``places`` says for the fingerprint of each set which row of ``texts`` has
     it. Every text is sent to its pivots, ``TEXTS_A_SLICE`` to a slice, and a
     pivot to all of its slices, so no task depends on the size of one group.
 
-    Differences are listed in one order for all: shingles that the pivot lacks
-    come first, being the rarer ones. ``most`` is how many shingles may differ
-    between a and any text it links with. Such a text shares ``n_diffs - most``
-    of the differences at least, and over ``percent / 2`` percent of them if
-    only a is similar to the pivot, so later differences can't be the first
-    that both have.
+    ``most`` is how many shingles may differ between a and any text it links with.
     """
     slices = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / TEXTS_A_SLICE).alias("slices"))
     members = pairs.join(slices, "b").select("b", F.col("a").alias("print"), F.pmod(F.xxhash64("a"), "slices").alias("slice"))
@@ -204,19 +198,33 @@ def _compared(pairs: DataFrame, texts: DataFrame, places: DataFrame, width: int,
     same = F.col("x.doc_id").eqNullSafe(F.col("y.doc_id")) & (F.col("x.text_key") == F.col("y.text_key"))
     met = texts.alias("x").join(y, same).select("b", "slice", F.col("print").alias("a"), "text")
     met = met.repartition("b", "slice").sortWithinPartitions("b", "slice", F.col("a") != F.col("b"))
-    out = stored(met.mapInArrow(partial(_measured, width=width, percent=percent), "a long, b long, linked boolean, most int, n_diffs int, diffs array<long>").select(*keep), "met")
+    out = stored(met.mapInArrow(partial(_measured, width=width, percent=percent), "a long, b long, linked boolean, most int, diffs array<long>").select(*keep), "met")
     discard(sent)
     free_shuffles(pairs.sparkSession)
     return out
 
 
 def _beside_pivots(met: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of texts in different components that may link, from their differences to a common pivot."""
+    """Pairs (a, b) of texts in different components that may link, from their differences to a common pivot.
+
+    A text that a links with shares all but ``most`` of a's differences at
+    least, and over ``percent / 2`` percent of them if only a is similar to the
+    pivot. So the first difference that both have, in an order common to all
+    texts beside the pivot, is among the first few of each. The order begins
+    with the differences that fewest texts have. Texts that share only a passage,
+    or only lack what the pivot has, thus don't meet.
+    """
     known = met.join(labels.withColumnRenamed("print", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     # Where all texts beside a pivot are one component already, nothing is left to find.
     open_pivots = known.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("b")
-    rows = known.join(open_pivots, "b").select(F.col("b").alias("pivot"), F.col("a").alias("print"), "linked", "component", "most", "n_diffs", F.posexplode("diffs").alias("at", "diff"))
-    rows = stored(rows, "differences")
+    texts = known.join(open_pivots, "b").select(F.col("b").alias("pivot"), F.col("a").alias("print"), "linked", "component", "most", F.size("diffs").alias("n_diffs"), "diffs")
+    each = stored(texts.withColumn("diff", F.explode("diffs")).drop("diffs"), "differences")
+    # A difference within one component can't lead to a new link, but it takes its place in the order.
+    spread = each.groupBy("pivot", "diff").agg(F.count(F.lit(1)).alias("n_texts"), (F.min("component") < F.max("component")).alias("open"))
+    order = Window.partitionBy("pivot", "print").orderBy("n_texts", "diff")
+    needed = F.greatest(F.lit(1), F.col("n_diffs") - F.col("most"), F.when(F.col("linked"), F.floor(F.col("n_diffs") * percent / 200) + 1).otherwise(0))
+    placed = each.join(spread, ["pivot", "diff"]).withColumn("at", F.row_number().over(order) - 1)
+    rows = stored(placed.where((F.col("at") <= F.col("n_diffs") - needed) & F.col("open")), "first-differences")
     x, y = rows.where("not linked").alias("x"), rows.alias("y")
     # Shared differences that the two sizes ask for, and those that may follow from here on.
     shared = F.greatest((F.col("x.n_diffs") + F.col("y.n_diffs") - F.least("x.most", "y.most")) / 2, F.col("y.n_diffs") * percent / 200)
@@ -224,7 +232,7 @@ def _beside_pivots(met: DataFrame, labels: DataFrame, percent: int) -> DataFrame
     may_link = (F.col("x.component") != F.col("y.component")) & (F.col("y.linked") | (F.col("x.print") < F.col("y.print"))) & (left >= shared)
     same = (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.diff") == F.col("y.diff"))
     pairs = stored(x.join(y, same & may_link).select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).distinct(), "pairs")
-    discard(rows)
+    discard(each, rows)
     return pairs
 
 

@@ -120,6 +120,21 @@ def test_texts_with_a_passage_in_common_are_not_compared(spark, monkeypatch):
     assert sum(sent) < 10
 
 
+def test_texts_that_differ_from_a_pivot_in_the_same_passage_are_not_compared(spark):
+    """Made-up texts of a passage that the pivot lacks and 100 words of their own; two of them are near copies."""
+    rng = random.Random(8)
+    passage = words(rng, 100)
+    made = [words(rng, 200), *([*passage, *words(rng, 100)] for _ in range(40))]
+    made.append([*made[7][:110], *words(rng, 8), *made[7][118:]])
+    texts = spark.createDataFrame([(i, i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text_key long, text string")
+    with np.errstate(over="ignore"):
+        prints = [jaccard_join.fingerprint(jaccard_join.shingle_set(" ".join(t), 4)) for t in made]
+    places = spark.createDataFrame([(f, i, i) for i, f in enumerate(prints)], "print long, doc_id long, text_key long")
+    met = jaccard_join._compared(spark.createDataFrame([(f, prints[0]) for f in prints[1:]], "a long, b long"), texts, places, 4, 85)
+    labels = spark.createDataFrame([], "print long, component long")
+    assert [{r.a, r.b} for r in jaccard_join._beside_pivots(met, labels, 85).collect()] == [{prints[7], prints[41]}]
+
+
 def test_signatures_meet_for_every_similar_pair():
     rng = random.Random(1)
     for n in (7, 12, 30, 90, 400):
