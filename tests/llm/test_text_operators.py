@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,8 +205,6 @@ def test_encoding_equals_that_of_whole_texts(docs, rows, nothing):
 
 
 def test_packed_ids_round_trip(spark, docs, rows, tmp_path):
-    import numpy as np
-
     for bits in (1, 5, 8, 13, 17, 32):
         ids = np.random.default_rng(bits).integers(0, 1 << bits, 999, dtype=np.uint64).astype(np.uint32)
         packed = packed_tokens.pack(ids, bits)
