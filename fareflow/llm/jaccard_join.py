@@ -259,10 +259,15 @@ def _common_pivots(pairs: DataFrame) -> DataFrame:
     """One pivot for all texts that hang together by pairs: (a, b) with the pivot as b.
 
     What two texts differ in from a third tells whether they may link, whichever
-    the third is. So it need not share a bucket with both.
+    the third is. So it need not share a bucket with both. A text is linked with
+    its farthest-reaching pivot alone, and that with the text's other pivots. Texts
+    that share their pivots thus repeat the same links, which count once.
     """
-    nodes = connected_components(pairs)
-    firsts = pairs.join(nodes, pairs.a == nodes.node).groupBy("component").agg(F.max(F.struct("reach", "b"))["b"].alias("b"))
+    hub = F.max(F.struct("reach", "b")).over(Window.partitionBy("a"))["b"]
+    hubs = pairs.select("a", "b", hub.alias("hub"))
+    nodes = connected_components(hubs.select("a", F.col("hub").alias("b")).union(hubs.select("hub", "b")))
+    pivots = pairs.groupBy("b").agg(F.max("reach").alias("reach"))
+    firsts = pivots.join(nodes, pivots.b == nodes.node).groupBy("component").agg(F.max(F.struct("reach", "b"))["b"].alias("b"))
     return nodes.join(firsts, "component").where("node <> b").select(F.col("node").alias("a"), "b")
 
 
