preprocess_trips: take the reports from fewer passes over the trips

Symptom: The job read its tables 31 times and de-duplicated the raw trips twice, once for the cleaning audit and once for the result.
Evidence: On 152,000 raw trips (the small input) it read 4,250,882 rows and shuffled 44 MB; looking for duplicate rows shuffled whole rows, and the quartiles, zero counts and long trips had scans of their own.
Fix: The audit and the long-trip count are observed while the cleaned trips are written; brackets for the quartiles and zero counts come from the shared totals; duplicates are looked for only among rows whose hash repeats, without shuffling the others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1606 -> 1714 s, shuffle 4.12 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 11.83 -> 8.26 GB, longest task 16 -> 34 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 6421 -> 6234 s, shuffle 24.65 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 71.01 -> 49.32 GB, longest task 25 -> 46 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1939 -> 1657 s, shuffle 4.12 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 11.83 -> 8.26 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -10,16 +10,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareflow.config import COORDINATE_COLUMNS, DISTANCE_MAX_KM
-from fareflow.operators.cleaning import default_recipe, distance_step
+from fareflow.config import COORDINATE_COLUMNS, DISTANCE_MAX_KM, VALUE_COLUMNS
+from fareflow.operators.cleaning import RecipeStep, default_recipe, distance_step
 from fareflow.operators.cleaning import definitely as cleaning_definitely
 from fareflow.operators.features import trip_distance
+from fareflow.operators.joins import broadcast_if_small
 from fareflow.operators.quantiles import QUARTILES, bracketed, brackets, counted_values, quantiles
 from fareflow.operators.summaries import NUMERIC_TYPES, numeric_columns
+from fareflow.session import ensure_checkpoint_dir
 
 DESCRIBE_DEFAULT = ("fare_amount", "passenger_count", *COORDINATE_COLUMNS)
 
@@ -84,12 +86,14 @@ def column_totals(
 ) -> dict:
     """Column-level totals of ``df`` in one aggregation pass.
 
-    Always: the row count, missing values per column and the rows with a zero
-    coordinate. With ``describe``: count, mean, sample std, min and max of
-    those columns. With ``target``: the co-moments of every numeric column
-    with it. These feed ``profile_shape``, ``null_counts``,
-    ``zero_coordinate_rows``, ``describe_columns`` and ``target_correlation``
-    of the same input, so a profiling job scans it once for all of them.
+    Always: the row count, missing values per column, the exact zeros of each
+    of ``zero_columns`` and the rows with any of them. With ``describe``: count,
+    mean, sample std, min, max and the brackets around the quartiles of those
+    columns. With ``target``: the co-moments of every numeric column with it.
+    These feed ``profile_shape``, ``null_counts``, ``duplicate_count``,
+    ``zero_coordinate_rows``, ``zero_counts``, ``describe_columns`` and
+    ``target_correlation`` of the same input, so a profiling job scans it once
+    for all of them.
     """
     names = df.columns
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -97,6 +101,7 @@ def column_totals(
     present = [c for c in zero_columns if c in names]
     if present:
         aggs.append(F.count_if(any_zero(present)).alias("zero_rows"))
+        aggs += [F.count_if(_zero(c)).alias(f"zeros_{i}") for i, c in enumerate(present)]
     described = [c for c in describe if c in names]
     for i, c in enumerate(described):
         v = F.when(~_is_missing(df, c), F.col(f"`{c}`").cast("double"))
@@ -106,6 +111,7 @@ def column_totals(
             F.stddev_samp(v).alias(f"d_std_{i}"),
             F.min(v).alias(f"d_min_{i}"),
             F.max(v).alias(f"d_max_{i}"),
+            brackets(v).alias(f"d_ends_{i}"),
         ]
     correlated = numeric_columns(df, exclude) if target in names else []
     if correlated:
@@ -122,10 +128,12 @@ def column_totals(
         "n_rows": int(row["n_rows"]),
         "nulls": [(n, int(row[f"nulls_{i}"])) for i, n in enumerate(names)],
         "zero_rows": int(row["zero_rows"]) if present else 0,
+        "zeros": [(c, int(row[f"zeros_{i}"])) for i, c in enumerate(present)],
         "describe": [
             (c, int(row[f"d_count_{i}"]), row[f"d_mean_{i}"], row[f"d_std_{i}"], row[f"d_min_{i}"], row[f"d_max_{i}"])
             for i, c in enumerate(described)
         ],
+        "brackets": [row[f"d_ends_{i}"] for i in range(len(described))],
         "correlation": [],
     }
     for i, c in enumerate(correlated):
@@ -153,7 +161,8 @@ def target_correlation_from_totals(spark, totals: dict) -> DataFrame:
 def describe_from_totals(df: DataFrame, totals: dict, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """``describe_columns`` of the columns in ``totals``, with only the quartile pass left to run."""
     names = [d[0] for d in totals["describe"]]
-    quartiles = {r["column_name"]: r for r in _quartiles(df, names, approx, accuracy).collect()}
+    near = [(i, d[1], ends) for i, (d, ends) in enumerate(zip(totals["describe"], totals["brackets"], strict=True))]
+    quartiles = {r["column_name"]: r for r in _quartiles(df, names, near, approx, accuracy).collect()}
     rows = []
     for c, count, mean, std, mn, mx in totals["describe"]:
         q = quartiles.get(c)
@@ -170,34 +179,36 @@ def null_counts_from_totals(spark, totals: dict) -> DataFrame:
     return spark.createDataFrame(totals["nulls"], "column_name string, nulls bigint")
 
 
-def duplicate_count(df: DataFrame) -> DataFrame:
+def duplicate_count(df: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Rows beyond the first of each group of identical rows, and the total row count.
 
     Two phases keep wide rows off the network. First every row is reduced to
     a 64-bit hash of all its values (null-aware) and the hashes are counted,
     partially on the map side, so only (hash, count) pairs are shuffled. Only
-    rows whose hash occurs more than once can be duplicates; they are joined
-    back on the hash (Spark may broadcast the candidate hashes or prune the
-    scan with a runtime filter) and grouped by their full values, so hash
-    collisions never change the answer.
+    rows whose hash occurs more than once can be duplicates; those hashes are
+    kept, and their rows are found by a second scan and grouped by their full
+    values, so hash collisions never change the answer. Without such hashes
+    there is no second scan. ``n_rows`` may be passed when already counted
+    (see ``column_totals``).
     """
+    ensure_checkpoint_dir(df.sparkSession)
     cols = [F.col(f"`{c}`") for c in df.columns]
     # Null markers make a null distinguishable from any value in the hash.
     hashed = df.withColumn(
         "_row_hash", F.xxhash64(*cols, *[F.col(f"`{c}`").isNull() for c in df.columns])
     )
     per_hash = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_hash_rows"))
-    totals = per_hash.agg(F.coalesce(F.sum("_hash_rows"), F.lit(0)).alias("rows")).first()
-    candidates = per_hash.where(F.col("_hash_rows") > 1).select("_row_hash")
+    repeated = per_hash.where(F.col("_hash_rows") > 1).select("_row_hash").checkpoint()
     exact = (
-        hashed.join(candidates, "_row_hash", "left_semi")
+        hashed.join(broadcast_if_small(repeated), "_row_hash", "left_semi")
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_group_rows"))
         .agg(F.coalesce(F.sum(F.col("_group_rows") - 1), F.lit(0)).alias("duplicates"))
         .first()
     )
+    n_rows = df.count() if n_rows is None else n_rows
     return df.sparkSession.createDataFrame(
-        [(int(exact["duplicates"]), int(totals["rows"]))], "duplicates bigint, rows bigint"
+        [(int(exact["duplicates"]), n_rows)], "duplicates bigint, rows bigint"
     )
 
 
@@ -281,8 +292,11 @@ def _exact_quartiles(stacked: DataFrame, found: DataFrame) -> DataFrame:
     return quantiles(counted_values(narrow, "pos", "v"), "pos", "v").select("pos", "q")
 
 
-def _quartiles(df: DataFrame, names: Sequence[str], approx: bool, accuracy: int) -> DataFrame:
-    """column_name, p25, p50, p75 of the listed columns in one grouped pass."""
+def _quartiles(df: DataFrame, names: Sequence[str], near: list[tuple], approx: bool, accuracy: int) -> DataFrame:
+    """column_name, p25, p50, p75 of the listed columns in one grouped pass.
+
+    ``near`` has each column's position, number of values and ``brackets``.
+    """
     spark = df.sparkSession
     if not names:
         return spark.createDataFrame([], "column_name string, p25 double, p50 double, p75 double")
@@ -290,8 +304,7 @@ def _quartiles(df: DataFrame, names: Sequence[str], approx: bool, accuracy: int)
     if approx:
         q = stacked.groupBy("pos").agg(F.percentile_approx("v", list(QUARTILES), accuracy).alias("q"))
     else:
-        found = stacked.groupBy("pos").agg(F.count("v").alias("count"), brackets("v").alias("q"))
-        q = _exact_quartiles(stacked, df.sparkSession.createDataFrame(found.collect(), found.schema))
+        q = _exact_quartiles(stacked, spark.createDataFrame(near, "pos int, count bigint, q array<double>"))
     pos = spark.createDataFrame(list(enumerate(names)), "pos int, column_name string")
     return pos.join(q, "pos").select(
         "column_name",
@@ -326,8 +339,15 @@ def zero_coordinate_rows(
     return rows.withColumn("zero_rows", F.lit(total).cast("bigint"))
 
 
-def zero_counts(df: DataFrame, columns: Sequence[str] = COORDINATE_COLUMNS) -> DataFrame:
-    """Exact zeros per column (-0.0 included, null is not zero)."""
+def zero_counts(
+    df: DataFrame, columns: Sequence[str] = COORDINATE_COLUMNS, totals: dict | None = None
+) -> DataFrame:
+    """Exact zeros per column (-0.0 included, null is not zero).
+
+    ``totals`` of the same columns may be passed when already counted (see ``column_totals``).
+    """
+    if totals is not None:
+        return df.sparkSession.createDataFrame(totals["zeros"], "column_name string, zeros bigint")
     names = [c for c in columns if c in df.columns]
     agg = df.agg(*[F.count_if(_zero(c)).alias(f"zeros_{i}") for i, c in enumerate(names)])
     return (
@@ -365,13 +385,25 @@ def target_correlation(
     ).orderBy("rank")
 
 
-def long_trip_count(trips: DataFrame, threshold: float = DISTANCE_MAX_KM) -> DataFrame:
-    """Trips strictly longer than ``threshold`` km, and all trips."""
-    return trips.agg(
-        F.lit(float(threshold)).alias("threshold"),
+def long_trip_totals(threshold: float = DISTANCE_MAX_KM) -> list[Column]:
+    """The aggregates that ``long_trip_count`` needs of trips with their length."""
+    return [
         F.count_if(F.col("dist_travel_km") > threshold).cast("bigint").alias("trips_over"),
         F.count(F.lit(1)).cast("bigint").alias("trips"),
-    )
+    ]
+
+
+def long_trip_count(
+    trips: DataFrame, threshold: float = DISTANCE_MAX_KM, totals: dict | None = None
+) -> DataFrame:
+    """Trips strictly longer than ``threshold`` km, and all trips.
+
+    ``totals`` may hold the ``long_trip_totals``, observed while the trips were written.
+    """
+    if totals is not None:
+        row = (float(threshold), totals["trips_over"], totals["trips"])
+        return trips.sparkSession.createDataFrame([row], "threshold double, trips_over bigint, trips bigint")
+    return trips.agg(F.lit(float(threshold)).alias("threshold"), *long_trip_totals(threshold))
 
 
 def preview_rows(df: DataFrame, rows: int = 5, columns: int = 5, order_by: str = "row_no") -> DataFrame:
@@ -386,32 +418,41 @@ def preview_rows(df: DataFrame, rows: int = 5, columns: int = 5, order_by: str =
 # ---------------------------------------------------------------- cleaning audit
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """Rows in, removed and left at each recipe step, counted in one pass.
+def _audited_steps() -> list[RecipeStep]:
+    return [s for s in default_recipe() if s.keep is not None] + [distance_step()]
 
-    Raw rows are first grouped by their value columns (the recipe's distinct,
-    with exact copies merged map-side). Over the groups, one aggregate counts
-    for every filter the groups that fail it and pass all earlier ones, so each
-    row is charged to the first step it fails; the distance step runs on the
-    features of the surviving groups. No ``count()`` job per step.
-    """
-    from fareflow.config import VALUE_COLUMNS
 
-    groups = raw.groupBy(*VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    steps = [s for s in default_recipe() if s.keep is not None] + [distance_step()]
-    feats = trip_distance(groups)
+def audit_totals() -> list[Column]:
+    """The aggregates that ``cleaning_audit`` needs of distinct trips with their ``copies`` and length.
+
+    They count for every filter the trips that fail it and pass all earlier
+    ones, so each is charged to the first step it fails.
+    """
     passed = F.lit(True)
     aggs = [F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")]
-    for i, step in enumerate(steps):
+    for i, step in enumerate(_audited_steps()):
         keep = cleaning_definitely(step.keep())
         aggs.append(F.count_if(passed & ~keep).alias(f"removed_{i}"))
         passed = passed & keep
-    totals = feats.agg(*aggs).first()
+    return aggs
+
+
+def cleaning_audit(raw: DataFrame, totals: dict | None = None) -> DataFrame:
+    """Rows in, removed and left at each recipe step, counted in one pass.
+
+    Raw rows are first grouped by their value columns (the recipe's distinct,
+    with exact copies merged map-side), and one aggregate counts the groups
+    that each step removes. No ``count()`` job per step. ``totals`` may hold
+    the ``audit_totals``, observed while the same rows were cleaned.
+    """
+    if totals is None:
+        groups = raw.groupBy(*VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        totals = trip_distance(groups).agg(*audit_totals()).first().asDict()
     raw_rows = int(totals["raw_rows"] or 0)
     distinct_rows = int(totals["distinct_rows"] or 0)
     records = [(1, "drop_columns", raw_rows, 0), (2, "drop_duplicates", raw_rows, raw_rows - distinct_rows)]
     rows_in = distinct_rows
-    for i, step in enumerate(steps):
+    for i, step in enumerate(_audited_steps()):
         removed = int(totals[f"removed_{i}"] or 0)
         records.append((i + 3, step.name, rows_in, removed))
         rows_in -= removed

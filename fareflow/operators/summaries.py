@@ -318,9 +318,10 @@ def _co_moment_partials(k: int, shift):
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns``, pairwise complete.
 
-    Two passes: one picks a present value of each column as its shift, the
-    other sums co-moments of the shifted values per Arrow batch with NumPy
-    (k x k matrices, whatever the row count) and adds them up. Shifting by a
+    A row without missing values gives each column's shift; only if there is
+    none, a pass over all rows picks a present value of each column. One pass then
+    sums co-moments of the shifted values per Arrow batch with NumPy (k x k
+    matrices, whatever the row count) and adds them up. Shifting by a
     value of the column keeps the variance sums accurate for columns whose
     spread is small next to their level, and makes a constant column exactly
     constant, so its r is null rather than rounding noise. r is null when
@@ -333,7 +334,7 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return spark.createDataFrame([], schema)
     k = len(cols)
     values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
-    first = values.agg(*[F.first(f"c{i}", ignorenulls=True).alias(f"c{i}") for i in range(k)]).first()
+    first = values.dropna().first() or values.agg(*[F.first(f"c{i}", ignorenulls=True).alias(f"c{i}") for i in range(k)]).first()
     shift = np.array([float(first[f"c{i}"]) if first[f"c{i}"] is not None else 0.0 for i in range(k)])
     sums = (
         values.mapInPandas(_co_moment_partials(k, shift), "mat int, idx long, v double")

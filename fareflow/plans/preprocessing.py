@@ -3,13 +3,14 @@
 As one lazy plan this is: Parquet scan (columns pruned, filters pushed) ->
 partial aggregate -> one shuffle for the distinct -> final aggregate ->
 projection of the eleven features -> filter. The job variant writes a staging
-table of cleaned trips with features, so the cleaned-row profiles, the long-trip
-count and the processed table read it instead of recomputing the shuffle.
+table of cleaned trips with features, so the cleaned-row profiles and the
+processed table read it instead of recomputing the shuffle. The cleaning audit and
+the long-trip count are observed while that table is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,7 +54,7 @@ def distance_filter(
     return cleaning.range_filter(trips, "dist_travel_km", lo, hi)
 
 
-def cleaned_with_features(raw: DataFrame) -> DataFrame:
+def cleaned_with_features(raw: DataFrame, audit: Observation | None = None) -> DataFrame:
     """Cleaned trips with all eleven features, before the distance filter.
 
     The pickup text is parsed once per raw row as an output of the
@@ -62,15 +63,26 @@ def cleaned_with_features(raw: DataFrame) -> DataFrame:
     calendar features are opaque to predicate pushdown: a later filter such
     as "hour is not null" is evaluated on the aggregated rows instead of being
     inlined, regex and all, into the scan filter once per predicate.
+
+    With ``audit`` the recipe's filters follow the de-duplication, and the
+    observation takes the totals of ``cleaning_audit`` in between.
     """
-    kept = raw
-    for step in cleaning.default_recipe():
-        if step.keep is not None:
-            kept = kept.where(step.keep())
-    grouped = kept.groupBy(*VALUE_COLUMNS).agg(
+
+    def kept(trips: DataFrame) -> DataFrame:
+        for step in cleaning.default_recipe():
+            if step.keep is not None:
+                trips = trips.where(step.keep())
+        return trips
+
+    trip = [
         F.min("row_no").alias("trip_id"),
         F.min(features.parse_wall_clock(F.col("pickup_datetime"))).alias("_pickup_ts"),
-    )
+    ]
+    if audit is None:
+        grouped = kept(raw).groupBy(*VALUE_COLUMNS).agg(*trip)
+    else:
+        distinct = raw.groupBy(*VALUE_COLUMNS).agg(*trip, F.count(F.lit(1)).alias("copies"))
+        grouped = kept(features.trip_distance(distinct).observe(audit, *profile.audit_totals()))
     parsed = grouped.drop("pickup_datetime").withColumnRenamed("_pickup_ts", "pickup_datetime")
     return features.engineer_features(parsed, parse_time=False).select(*PROCESSED_COLUMNS)
 
@@ -88,16 +100,16 @@ def raw_profiles(raw: DataFrame) -> dict[str, DataFrame]:
     """The profiles taken of raw rows before cleaning.
 
     Row count, missing values, the zero-coordinate total, the describe
-    moments and the fare correlations come from one shared aggregation pass
-    over the raw table; quartiles, duplicates and the zero-row listing need
-    their own passes.
+    moments, the brackets around the quartiles and the fare correlations come
+    from one shared aggregation pass over the raw table; quartiles, duplicates
+    and the zero-row listing need their own passes.
     """
     spark = raw.sparkSession
     totals = profile.column_totals(raw, describe=profile.DESCRIBE_DEFAULT, target="fare_amount")
     return {
         "shape": profile.profile_shape(raw, n_rows=totals["n_rows"]),
         "null_counts": profile.null_counts_from_totals(spark, totals),
-        "duplicate_count": profile.duplicate_count(raw),
+        "duplicate_count": profile.duplicate_count(raw, n_rows=totals["n_rows"]),
         "describe": profile.describe_from_totals(raw, totals),
         "zero_coordinate_rows": profile.zero_coordinate_rows(raw, total=totals["zero_rows"]),
         "target_correlation": profile.target_correlation_from_totals(spark, totals),
@@ -108,15 +120,13 @@ def cleaned_profiles(cleaned: DataFrame) -> dict[str, DataFrame]:
     """The profiles taken again after cleaning (value columns only)."""
     values = cleaned.select(*VALUE_COLUMNS)
     spark = values.sparkSession
-    totals = profile.column_totals(
-        values, zero_columns=(), describe=profile.DESCRIBE_DEFAULT, target="fare_amount"
-    )
+    totals = profile.column_totals(values, describe=profile.DESCRIBE_DEFAULT, target="fare_amount")
     return {
         "shape": profile.profile_shape(values, n_rows=totals["n_rows"]),
         "null_counts": profile.null_counts_from_totals(spark, totals),
-        "duplicate_count": profile.duplicate_count(values),
+        "duplicate_count": profile.duplicate_count(values, n_rows=totals["n_rows"]),
         "describe": profile.describe_from_totals(values, totals),
-        "zero_counts": profile.zero_counts(values),
+        "zero_counts": profile.zero_counts(values, totals=totals),
         "target_correlation": profile.target_correlation_from_totals(spark, totals),
     }
 
@@ -131,15 +141,18 @@ def run_preprocessing_job(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     """
     for name, df in raw_profiles(raw).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/raw/{name}")
-    profile.cleaning_audit(raw).write.mode("overwrite").parquet(f"{out_dir}/reports/cleaning_audit")
 
+    # Both reports are counted while the staging table is written.
+    audit, lengths = Observation(), Observation()
     stage_path = f"{out_dir}/_stage/cleaned_with_features"
-    cleaned_with_features(raw).write.mode("overwrite").parquet(stage_path)
+    with_features = cleaned_with_features(raw, audit).observe(lengths, *profile.long_trip_totals())
+    with_features.write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
+    profile.cleaning_audit(raw, totals=audit.get).write.mode("overwrite").parquet(f"{out_dir}/reports/cleaning_audit")
+    profile.long_trip_count(staged, totals=lengths.get).write.mode("overwrite").parquet(f"{out_dir}/reports/long_trip_count")
 
     for name, df in cleaned_profiles(staged).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/cleaned/{name}")
-    profile.long_trip_count(staged).write.mode("overwrite").parquet(f"{out_dir}/reports/long_trip_count")
 
     processed_path = f"{out_dir}/processed"
     distance_filter(staged).write.mode("overwrite").parquet(processed_path)
