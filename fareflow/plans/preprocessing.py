legacy_preprocess_trips: write the trips once, and count long ones on the way

Symptom: The job wrote all trips with their features to a staging table, then read it twice to count long trips and to write the result.
Evidence: Before this change and the shared profile passes, Spark's event log of a run over 1.5 million raw trips had 26,922,359 rows read and 255 MB shuffled.
Fix: The long-trip count is observed above the distance filter while the result is written, so the staging table is gone. The profiles share passes as in preprocess_trips.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1176 s, shuffle 2.57 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 5.87 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 303 -> 134 MB; at 6 GB of input CPU 5427 -> 4532 s, shuffle 15.43 -> 13.53 GB, spill 0.00 -> 0.00 GB, read 53.45 -> 35.20 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1370 -> 1214 s, shuffle 2.57 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 5.87 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 303 -> 134 MB.

@@ -220,19 +220,18 @@ def run_legacy_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFra
     """Legacy job: profiles before and after, the long-trip count, and the write.
 
     Trips over 150 km are counted on the featured rows before the distance
-    filter removes them.
+    filter removes them, in the pass that writes the rest.
     """
     for name, df in raw_profiles(raw).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/raw/{name}")
-    stage_path = f"{out_dir}/_stage/featured"
-    legacy_featured(raw).write.mode("overwrite").parquet(stage_path)
-    featured = spark.read.parquet(stage_path)
-    profile.long_trip_count(featured).write.mode("overwrite").parquet(
-        f"{out_dir}/reports/long_trip_count"
-    )
+    lengths = Observation()
+    featured = legacy_featured(raw).observe(lengths, *profile.long_trip_totals())
     processed_path = f"{out_dir}/processed"
     distance_filter(featured).write.mode("overwrite").parquet(processed_path)
     processed = spark.read.parquet(processed_path)
+    profile.long_trip_count(featured, totals=lengths.get).write.mode("overwrite").parquet(
+        f"{out_dir}/reports/long_trip_count"
+    )
     for name, df in cleaned_profiles(processed).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/cleaned/{name}")
     return processed

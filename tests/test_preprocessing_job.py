@@ -42,8 +42,13 @@ def test_reports_of_shared_passes_equal_single_profiles(spark, tmp_path, trips):
     assert _rows(report("now", "cleaned/zero_counts")) == _rows(profile.zero_counts(cleaned))
     assert _rows(report("now", "raw/duplicate_count")) == [(2, 12) if trips else (0, 0)]
 
+    processed = preprocessing.run_legacy_job(spark, raw, f"{tmp_path}/legacy")
+    assert _rows(processed) == _rows(preprocessing.legacy_preprocess(raw))
+    assert not (tmp_path / "legacy/_stage").exists()  # written once, not staged first
+    assert _rows(report("legacy", "long_trip_count")) == _rows(profile.long_trip_count(preprocessing.legacy_featured(raw)))
 
-@pytest.mark.parametrize(("job", "most"), [("run_preprocessing_job", 6)])
+
+@pytest.mark.parametrize(("job", "most"), [("run_preprocessing_job", 6), ("run_legacy_job", 7)])
 def test_jobs_read_the_raw_trips_few_times(spark, tmp_path, job, most):
     read = spark.sparkContext.accumulator(0)
 
